@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hotjoin.operators import balance as B
 from hotjoin.operators import keys as K
 from hotjoin.sources import tables
 
@@ -348,3 +349,8 @@ def duplicate_keys(df: DataFrame, key: str = KEY) -> DataFrame:
 def duplicate_shopper_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Shopper keys that occur more than once."""
     return duplicate_keys(tables.shoppers(spark, folder), KEY)
+
+
+def balanced_key_assignment(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Purchase keys spread over 16 buckets by the greedy largest-first rule."""
+    return B.greedy_buckets(tables.purchases(spark, folder), KEY, b=buckets)

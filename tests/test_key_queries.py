@@ -60,3 +60,45 @@ def test_peel_matches_brute_force(spark, request, folder_fixture):
     for g, w in zip(got, want):
         assert abs(g[3] - w[3]) < 1e-12
     assert len(got) >= 1
+
+
+def brute_force_greedy(counts, b):
+    totals = [0] * b
+    out = {}
+    for k, c in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])):
+        j = min(range(b), key=lambda x: (totals[x], x))
+        out[k] = j
+        totals[j] += c
+    return out
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd_dir"])
+def test_balanced_assignment_matches_sequential_greedy(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    _, counts = duck(folder, "SELECT cust_id, count(*) FROM purchases WHERE cust_id IS NOT NULL GROUP BY 1")
+    counts = dict(counts)
+    got = {r.cust_id: (r["count"], r.bucket) for r in Q.balanced_key_assignment(spark, folder).collect()}
+    want = brute_force_greedy(counts, 16)
+    assert set(got) == set(want)
+    for k, (c, bucket) in got.items():
+        assert c == counts[k]
+        assert bucket == want[k], k
+
+
+def test_balanced_assignment_random_inputs(spark):
+    import random
+
+    from hotjoin.operators import balance as B
+
+    rng = random.Random(3)
+    for trial in range(4):
+        b = rng.choice([1, 2, 3, 5, 16])
+        rows = []
+        for k in range(rng.randint(1, 300)):
+            rows += [(k,)] * rng.choice([1, 1, 2, 3, 7, 40, 200])
+        df = spark.createDataFrame(rows, "k long").repartition(3)
+        counts = {}
+        for (k,) in rows:
+            counts[k] = counts.get(k, 0) + 1
+        got = {r.k: r.bucket for r in B.greedy_buckets(df, "k", b).collect()}
+        assert got == brute_force_greedy(counts, b), trial
