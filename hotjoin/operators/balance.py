@@ -22,8 +22,11 @@ computed here without such a loop:
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,11 @@ from pyspark.sql import types as T
 from hotjoin.operators import keys as K
 from hotjoin.session import checkpoint_root
 
+# The per-batch bucket computation runs in Python workers. Shipping this
+# module's functions by value means executors need numpy and pandas only,
+# not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _round_of(a: np.ndarray, i: np.ndarray) -> np.ndarray:
     """For each row, the round n with P(n) <= i < P(n + 1).

@@ -221,12 +221,25 @@ def run_feed_join(
     """The whole export-to-text join job.
 
     ``purchase_lines`` and ``shopper_lines`` carry file_name, line_no and
-    line. Rejected lines of both exports go to ``rejects`` with their file,
-    line number and reason; the tuple lines replace whatever is at
-    ``output``. Both targets are checked against the inputs before writing.
+    line. Both targets are checked against the inputs before anything is
+    written. Each export is parsed once into a staged Parquet table under the
+    checkpoint folder; the hot-key search, the size check, the quarantine and
+    the join then read those typed columns instead of parsing the text again.
+    Rejected lines of both exports go to ``rejects`` with their file, line
+    number and reason; the tuple lines replace whatever is at ``output``.
     """
+    spark = purchase_lines.sparkSession
+    for target in (output, rejects):
+        sinks.check_target(purchase_lines, target)
+        sinks.check_target(shopper_lines, target)
+    staging = work_dir(spark, "feed-join-staging")
+    p_path, s_path = f"{staging}/purchases", f"{staging}/shoppers"
     p_parsed = L.parse_lines(purchase_lines, P.PURCHASE_LINE)
     s_parsed = L.parse_lines(shopper_lines, P.SHOPPER_LINE)
+    p_parsed.write.parquet(p_path)
+    s_parsed.write.parquet(s_path)
+    p_parsed = spark.read.schema(p_parsed.schema).parquet(p_path)
+    s_parsed = spark.read.schema(s_parsed.schema).parquet(s_path)
     p = L.accepted(p_parsed, P.PURCHASE_LINE)
     s = L.accepted(s_parsed, P.SHOPPER_LINE)
     bad = L.rejected(p_parsed).withColumn("export", F.lit("purchases")).unionByName(
@@ -239,11 +252,9 @@ def run_feed_join(
     else:
         hot = K.clean_key_list(hot_keys)
     joined = J.skew_join(p, s, KEY, hot) if hot else J.shuffle_join(p, s, KEY)
-    lines_out = tuple_lines(joined)
-    sinks.check_target(lines_out, output)
-    sinks.check_target(bad, rejects)
     sinks.replace_output(bad, rejects)
-    sinks.write_text(lines_out, output)
+    sinks.write_text(tuple_lines(joined), output)
+    sinks.remove_own_folder(spark, staging)
     return FeedJoinResult(output, rejects, tuple(hot))
 
 

@@ -86,6 +86,13 @@ def replace_output(
     return target.toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created itself in this run."""
+    _, fs, target = _fs(spark, path)
+    if fs.exists(target):
+        fs.delete(target, True)
+
+
 def write_text(lines: DataFrame, path: str) -> str:
     """Write a one-column string DataFrame as a text folder, replacing ``path``."""
     if len(lines.columns) != 1:
