@@ -225,6 +225,28 @@ def auto_skew_join(
     return skew_join(left, right, key, hot, num_partitions, max_broadcast_bytes)
 
 
+def skew_anti_join(left: DataFrame, right: DataFrame, key: str, hot_keys) -> DataFrame:
+    """Left rows whose key matches no right row, with hot keys handled apart.
+
+    For the hot keys no join is needed: the few of them present on the right
+    are fetched as a list (at most the list's length), and the left's hot
+    rows are kept or dropped by a literal filter, in place. Only the other
+    left rows take part in the shuffled anti-join, against the right's
+    distinct keys. Null left keys match nothing and are kept.
+    """
+    hot = K.clean_key_list(hot_keys)
+    right_keys = right.where(F.col(key).isNotNull()).select(key).distinct()
+    if not hot:
+        return left.join(right_keys, key, "left_anti")
+    present = [r[key] for r in right_keys.where(F.col(key).isin(hot)).collect()]
+    absent = [h for h in hot if h not in present]
+    hot_rows = filter_hot_keys(left, key, absent) if absent else left.where(F.lit(False))
+    cold_rows = filter_cold_keys(left, key, hot).join(
+        right_keys.where(~F.col(key).isin(hot)), key, "left_anti"
+    )
+    return hot_rows.unionByName(cold_rows)
+
+
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Concatenate two results by column name, keeping duplicates."""
     return a.unionByName(b)

@@ -71,7 +71,23 @@ SELECT * FROM (
 """
 
 
+def _duck_rejects(table: str, layout) -> str:
+    cols, reasons = [], [f"WHEN len(fields) < {len(layout)} THEN 'too_few_fields'"]
+    for i, spec in enumerate(layout):
+        if spec.kind == "text":
+            continue
+        value = _duck_float(i) if spec.kind == "float" else _duck_int(i, spec.kind.upper())
+        reasons.append(f"WHEN ({value}) IS NULL THEN 'bad_{spec.name}'")
+    return f"""
+SELECT file_name, line_no, line, reason FROM (
+  SELECT file_name, line_no, line, CASE {" ".join(reasons)} END AS reason
+  FROM (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM {table}) a
+) b WHERE reason IS NOT NULL
+"""
+
+
 PARSED_PURCHASE_LINES_SQL = _duck_parsed("purchase_feed", P.PURCHASE_LINE)
+REJECT_BAD_LINES_SQL = _duck_rejects("purchase_feed", P.PURCHASE_LINE)
 PARSED_SHOPPER_LINES_SQL = _duck_parsed("shopper_feed", P.SHOPPER_LINE)
 
 SCAN_PURCHASE_LINES_SQL = (

@@ -295,15 +295,14 @@ WHERE p.cust_id IS NULL
 """
 
 
-def orphans(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
+def orphans(left: DataFrame, right: DataFrame, key: str = KEY, k: int = 3) -> DataFrame:
     """Left rows the inner join drops: a null key or no right row with the key.
 
-    The right side is reduced to its distinct keys before the anti-join.
-    A hot left key lands in one shuffle partition; adaptive execution splits
-    such a partition for anti-joins.
+    The ``k`` busiest left keys are settled by a literal filter without any
+    shuffle; the other rows meet the right side's distinct keys in a
+    shuffled anti-join, so no hot key lands in a single task.
     """
-    right_keys = right.where(F.col(key).isNotNull()).select(key).distinct()
-    return left.join(right_keys, key, "left_anti")
+    return J.skew_anti_join(left, right, key, K.busiest_keys(left, key, k))
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotjoin.functions import parsing as P
+from hotjoin.operators.joins import broadcast_limit, measure
 from hotjoin.sources import lines as L
 
 MANIFEST_SCHEMA = T.StructType(
@@ -98,6 +99,11 @@ def load_feed(lines: DataFrame, table: str, layout=P.PURCHASE_LINE) -> str | Non
     """
     spark = lines.sparkSession
     done = manifest(spark, table).select("file_name").distinct()
+    # The manifest holds file names, not rows: broadcast it when it is
+    # measured small, so a file holding a third of all lines is never
+    # gathered into one task by the anti-join.
+    if measure(done).bytes <= broadcast_limit(spark):
+        done = F.broadcast(done)
     fresh = lines.join(done, "file_name", "left_anti")
     if fresh.limit(1).count() == 0:
         return None

@@ -14,6 +14,7 @@ CASES = [
     (Q.scan_purchase_lines, Q.SCAN_PURCHASE_LINES_SQL),
     (Q.scan_shopper_lines, Q.SCAN_SHOPPER_LINES_SQL),
     (Q.feed_error_summary, Q.FEED_ERROR_SUMMARY_SQL),
+    (Q.reject_bad_lines, Q.REJECT_BAD_LINES_SQL),
     (Q.write_join_text, Q.WRITE_JOIN_TEXT_SQL),
     (Q.plain_feed_join, Q.PLAIN_FEED_JOIN_SQL),
     (Q.hybrid_feed_join, Q.HYBRID_FEED_JOIN_SQL),

@@ -29,3 +29,58 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES[:4] + CASES[5:6], ids=[c[0].__name__ for c in CASES[:4] + CASES[5:6]])
 def test_odd_tables(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("hot", [[], [1], [1, 2, 3], [77], [1, None, 1], [0, 4, 9]])
+def test_skew_anti_join_equals_plain_anti_join(spark, hot):
+    from tests.helpers import bag
+
+    left = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (0, "d"), (None, "e"), (4, "f"), (9, "g"), (9, "g"), (77, "h")],
+        "k long, v string",
+    )
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (4, "z"), (None, "n"), (5, "w")], "k long, w string")
+    want = bag(left.join(right.select("k").distinct(), "k", "left_anti").collect())
+    assert bag(J.skew_anti_join(left, right, "k", hot).collect()) == want
+    assert sorted(r.v for r in J.skew_anti_join(left, right, "k", hot).collect()) == ["c", "d", "e", "g", "g", "h"]
+
+
+@pytest.mark.parametrize("hot", [[], [1, 2, 3], [77], [1, 1, None], [5]])
+def test_skew_join_equals_shuffle_join_with_duplicates(spark, hot):
+    from tests.helpers import bag
+
+    left = spark.createDataFrame(
+        [(1, 0), (1, 1), (1, 2), (1, 2), (2, 3), (3, 6), (4, 8), (9, 9), (None, 10)], "k long, t long"
+    )
+    right = spark.createDataFrame([(1, "Ada"), (1, "Eve"), (2, "Bo"), (4, "Cy"), (4, "Flo"), (5, "Di"), (None, "N")], "k long, n string")
+    want = bag(J.shuffle_join(left, right, "k").collect())
+    assert sum(want.values()) == 4 * 2 + 1 + 2
+    assert bag(J.skew_join(left, right, "k", hot).collect()) == want
+    assert bag(J.auto_skew_join(left, right, "k", 2).collect()) == want
+
+
+def test_salted_path_when_broadcast_is_too_large(spark):
+    from tests.helpers import bag
+
+    left = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("t"))
+    right = spark.range(30).select((F.col("id") % 3).alias("k"), F.col("id").alias("r"))
+    want = bag(J.shuffle_join(left, right, "k").collect())
+    got = J.skew_join(left, right, "k", [0, 1], max_broadcast_bytes=1)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "__salt" in plan
+    assert bag(got.collect()) == want
+
+
+def test_skew_join_plan_shape(spark, sf001):
+    df = Q.skew_join(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan and "Union" in plan
+    plain = Q.shuffle_join(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plain and "BroadcastHashJoin" not in plain
+
+
+def test_empty_sides_keep_schema(spark):
+    left = spark.createDataFrame([], "k long, t long")
+    right = spark.createDataFrame([(1, "a")], "k long, n string")
+    out = J.skew_join(left, right, "k", [1])
+    assert out.columns == ["k", "t", "n"] and out.count() == 0
