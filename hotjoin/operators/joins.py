@@ -220,8 +220,12 @@ def auto_skew_join(
     num_partitions: int | None = None,
     max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Find the ``k`` busiest left keys from the data, then run ``skew_join``."""
-    hot = K.busiest_keys(left, key, k)
+    """Find the ``k`` busiest left keys from the data, then run ``skew_join``.
+
+    The keys come from ``hot_key_candidates``: a bounded-memory sketch pass
+    and an exact count of a few candidates, instead of a full count per key.
+    """
+    hot = K.hot_key_candidates(left, key, k)
     return skew_join(left, right, key, hot, num_partitions, max_broadcast_bytes)
 
 

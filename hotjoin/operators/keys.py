@@ -60,6 +60,34 @@ def busiest_keys(df: DataFrame, key: str = "cust_id", k: int = 3) -> list:
     return [r[key] for r in rows]
 
 
+def hot_key_candidates(
+    df: DataFrame, key: str = "cust_id", k: int = 3, max_tracked: int = 10_000
+) -> list:
+    """The ``k`` busiest non-null keys, found without counting every key.
+
+    A frequent-items sketch (``approx_top_k``, bounded memory per task, no
+    shuffle of per-key counts) proposes a few times ``k`` candidates; their
+    exact counts come from a second pass that only aggregates rows whose key
+    is a candidate (the ``IN`` filter is pushed into the scan). On skewed
+    data the result is the exact top ``k``; on flat data it is some of the
+    busiest keys, which is all a join needs, since its hot list only
+    affects speed.
+    """
+    _check_list_size(k)
+    if k == 0:
+        return []
+    wanted = max(4 * k, 32)
+    sketch = df.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(wanted), F.lit(max_tracked)).alias("top")
+    ).first()
+    candidates = [t["item"] for t in (sketch["top"] or []) if t["item"] is not None]
+    if not candidates:
+        return []
+    counts = row_counts(df.where(F.col(key).isin(candidates)), key, "rows")
+    rows = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(k).collect()
+    return [r[key] for r in rows]
+
+
 def clean_key_list(keys) -> list:
     """Drop nulls and repeats from a hot-key list, keeping first-seen order.
 

@@ -262,7 +262,7 @@ def run_feed_join(
         L.rejected(s_parsed).withColumn("export", F.lit("shoppers"))
     )
     if hot_keys == "auto":
-        hot = K.busiest_keys(p, KEY, k)
+        hot = K.hot_key_candidates(p, KEY, k)
     elif hot_keys is None:
         hot = []
     else:

@@ -302,7 +302,7 @@ def orphans(left: DataFrame, right: DataFrame, key: str = KEY, k: int = 3) -> Da
     shuffle; the other rows meet the right side's distinct keys in a
     shuffled anti-join, so no hot key lands in a single task.
     """
-    return J.skew_anti_join(left, right, key, K.busiest_keys(left, key, k))
+    return J.skew_anti_join(left, right, key, K.hot_key_candidates(left, key, k))
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:

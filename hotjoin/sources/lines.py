@@ -82,6 +82,16 @@ def untyped_csv(lines: DataFrame, width: int = 5, line_col: str = "line", names=
     return lines.where(~is_blank(F.col(line_col))).select(record.alias("r")).select("r.*")
 
 
+def read_untyped_csv(spark: SparkSession, path: str, names=None) -> DataFrame:
+    """A headerless CSV file or folder as string columns ``_c0``, ``_c1``, ...
+
+    Nothing is cast, so '01' stays '01' and a header line is an ordinary
+    row. With ``names`` the positional columns are renamed in order.
+    """
+    df = spark.read.option("header", "false").option("inferSchema", "false").csv(path)
+    return df if names is None else rename_positional(df, names)
+
+
 def rename_positional(df: DataFrame, names) -> DataFrame:
     """Give positional columns new names, in order."""
     names = list(names)

@@ -100,6 +100,13 @@ def write_text(lines: DataFrame, path: str) -> str:
     return replace_output(lines, path, fmt="text")
 
 
+def write_join_text(joined: DataFrame, path: str, key: str, left_cols: list[str], right_cols: list[str]) -> str:
+    """Write joined rows as ``(key,((left...),(right...)))`` lines, replacing ``path``."""
+    from hotjoin.functions.formatting import join_line
+
+    return write_text(joined.select(join_line(joined, key, left_cols, right_cols).alias("value")), path)
+
+
 def write_csv_text(df: DataFrame, path: str) -> str:
     """Write rows as headerless, unquoted comma-separated lines, replacing ``path``.
 

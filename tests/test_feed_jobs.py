@@ -175,3 +175,61 @@ def test_untyped_csv_rules(spark):
         ("01", " 2 ", None, "x", "y"),
         ("q", "2", "3", "4", "5"),
     ]
+
+
+def _golden_tables(spark, scratch, extra_tx=(), extra_cust=()):
+    tx, cu = os.path.join(scratch, "tx.txt"), os.path.join(scratch, "cu.txt")
+    open(tx, "w").write("\n".join(GOLDEN_TX + list(extra_tx)) + "\n")
+    open(cu, "w").write("\n".join(GOLDEN_CUST + list(extra_cust)) + "\n")
+    return L.scan_transactions(spark, tx), L.scan_customers(spark, cu)
+
+
+@pytest.mark.parametrize(
+    "extra_cust,hot,rows",
+    [
+        (["1,Eve,22,female,4,500.5"], [1, 2, 3], 12),
+        (["4,Flo,22,female,4,500.5"], [1, 2, 3], 9),
+        ([], [], 8),
+        ([], [77], 8),
+        ([], [1, 1, None], 8),
+    ],
+)
+def test_golden_join_variants(spark, scratch, extra_cust, hot, rows):
+    t, c = _golden_tables(spark, scratch, extra_cust=extra_cust)
+    plain = bag(J.shuffle_join(t, c, "cust_id").collect())
+    assert sum(plain.values()) == rows
+    assert bag(J.skew_join(t, c, "cust_id", hot).collect()) == plain
+    assert bag(J.auto_skew_join(t, c, "cust_id", 3).collect()) == plain
+
+
+def test_golden_null_keys_and_empty_sides(spark, scratch):
+    t, c = _golden_tables(spark, scratch)
+    null_t = t.unionByName(spark.createDataFrame([(None, 99, 1, "x", 1)], t.schema))
+    null_c = c.unionByName(spark.createDataFrame([(None, "Nu", 1, "male", 1, 1.0)], c.schema))
+    assert J.skew_join(null_t, null_c, "cust_id", [1, 2, 3]).count() == 8
+    assert J.skew_join(t.limit(0), c, "cust_id", [1, 2, 3]).count() == 0
+    assert J.skew_join(t, c.limit(0), "cust_id", [1, 2, 3]).count() == 0
+
+
+def test_golden_counts_and_filters(spark, scratch):
+    from hotjoin.operators import keys as K
+
+    t, c = _golden_tables(spark, scratch)
+    assert [tuple(r) for r in K.top_keys(t, "cust_id", 3).collect()] == [(1, 4), (2, 3), (3, 2)]
+    assert J.filter_hot_keys(c, "cust_id", [1, 2, 3]).count() == 2
+    assert J.hot_broadcast_join(t, c, "cust_id", [1, 2, 3]).count() == 7
+    cold = sorted(r.cust_id for r in J.filter_cold_rows(t, c, "cust_id", [1, 2, 3]).collect())
+    assert cold == [3, 3, 4, 9]
+
+
+def test_write_join_text_and_untyped_reader(spark, scratch):
+    t, c = _golden_tables(spark, scratch)
+    out = os.path.join(scratch, "joined")
+    sinks.write_join_text(J.skew_join(t, c, "cust_id", [1, 2]), out, "cust_id",
+                          ["trans_id", "num_items", "description", "total"],
+                          ["name", "age", "gender", "country_code", "salary"])
+    assert sorted(r.value for r in Q.read_lines_back(spark, out).collect()) == sorted(GOLDEN_OUT)
+    raw = L.read_untyped_csv(spark, os.path.join(scratch, "tx.txt"), names=["cust_ID", "trans_ID", "a", "b", "c"])
+    assert raw.columns == ["cust_ID", "trans_ID", "a", "b", "c"]
+    assert raw.count() == len(GOLDEN_TX)
+    assert set(f.dataType.simpleString() for f in raw.schema.fields) == {"string"}
