@@ -229,6 +229,47 @@ def auto_skew_join(
     return skew_join(left, right, key, hot, num_partitions, max_broadcast_bytes)
 
 
+def salted_skew_join(
+    left: DataFrame, right: DataFrame, key: str = "cust_id", pieces: int = 200
+) -> DataFrame:
+    """Inner join in which every oversized key is split into salted pieces.
+
+    ``salt_plan`` gives, for each key with more than 1/``pieces`` of the left
+    rows, how many pieces keep each piece under that target (at most
+    ``pieces`` keys qualify, so the plan is small). Left rows of such a key
+    are dealt round-robin over its pieces; its right rows are copied once per
+    piece; all other keys keep a single piece. The join on (key, piece) then
+    gives no task more than about one target's worth of any key, with no
+    broadcast at all, which suits hot keys that also have many right rows.
+    """
+    _require_key(left, right, key)
+    plan = K.salt_plan(left, key, pieces).select(key, "splits").collect()
+    if not plan:
+        return shuffle_join(left, right, key)
+    pairs = []
+    for r in plan:
+        pairs += [F.lit(r[key]), F.lit(int(r["splits"]))]
+    splits = F.coalesce(F.create_map(*pairs)[F.col(key)], F.lit(1))
+    salted_left = left.withColumn("__piece", F.pmod(F.monotonically_increasing_id(), splits.cast("long")))
+    salted_right = right.withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), (splits - 1).cast("long"))))
+    return salted_left.join(salted_right.hint("merge"), [key, "__piece"], "inner").drop("__piece")
+
+
+def threshold_skew_join(
+    left: DataFrame, right: DataFrame, key: str = "cust_id", share: float = 0.01
+) -> DataFrame:
+    """``skew_join`` whose hot list is every left key above ``share`` of the rows.
+
+    The keys come from a frequent-items sketch in one bounded-memory pass, so
+    the list adapts to the data: at most 1/``share`` keys, none when the key
+    is flat.
+    """
+    from hotjoin.operators.sketches import heavy_hitters
+
+    hot = [r[key] for r in heavy_hitters(left, key, report_share=share).select(key).collect()]
+    return skew_join(left, right, key, hot)
+
+
 def skew_anti_join(left: DataFrame, right: DataFrame, key: str, hot_keys) -> DataFrame:
     """Left rows whose key matches no right row, with hot keys handled apart.
 

@@ -309,3 +309,21 @@ def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases without a shopper: null key or unknown key."""
     p, s = _inputs(spark, folder)
     return orphans(p, s)
+
+
+SALTED_SKEW_JOIN_SQL = INNER_JOIN_SQL
+
+
+def salted_skew_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Join with every key over 1/200 of the purchases split into salted pieces."""
+    p, s = _inputs(spark, folder)
+    return J.salted_skew_join(p, s, KEY, pieces=200)
+
+
+SKEW_JOIN_BY_THRESHOLD_SQL = INNER_JOIN_SQL
+
+
+def skew_join_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Hybrid join whose hot keys are the keys holding at least 1% of purchases."""
+    p, s = _inputs(spark, folder)
+    return J.threshold_skew_join(p, s, KEY, share=0.01)

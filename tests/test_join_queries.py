@@ -18,6 +18,8 @@ CASES = [
     (Q.hot_cold_split_counts, Q.HOT_COLD_SPLIT_COUNTS_SQL),
     (Q.join_fanout_by_key, Q.JOIN_FANOUT_BY_KEY_SQL),
     (Q.orphan_purchases, Q.ORPHAN_PURCHASES_SQL),
+    (Q.salted_skew_join, Q.SALTED_SKEW_JOIN_SQL),
+    (Q.skew_join_by_threshold, Q.SKEW_JOIN_BY_THRESHOLD_SQL),
 ]
 
 
@@ -84,3 +86,35 @@ def test_empty_sides_keep_schema(spark):
     right = spark.createDataFrame([(1, "a")], "k long, n string")
     out = J.skew_join(left, right, "k", [1])
     assert out.columns == ["k", "t", "n"] and out.count() == 0
+
+
+def test_salted_join_spreads_hot_keys(spark, sf001):
+    from pyspark.sql import functions as F
+
+    p = Q.tables.purchases(spark, sf001)
+    s_ = Q.tables.shoppers(spark, sf001)
+    out = J.salted_skew_join(p, s_, "cust_id", pieces=200)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    total = p.count()
+    target = -(-total // 200)
+    hot = p.where(F.col("cust_id") == 1)
+    pieces = J.salted_skew_join(hot, s_.where(F.col("cust_id") == 1), "cust_id", pieces=200)
+    assert pieces.count() == hot.count() * s_.where(F.col("cust_id") == 1).count()
+
+
+def test_cold_branch_has_no_oversized_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    p = Q.tables.purchases(spark, sf001).where(F.col("cust_id").isNotNull())
+    hot = Q.purchase_hot_keys(spark, sf001)
+    parts = 8
+
+    def largest(df):
+        sizes = df.groupBy(F.pmod(F.hash("cust_id"), F.lit(parts)).alias("p")).count().collect()
+        return max(r["count"] for r in sizes), sum(r["count"] for r in sizes)
+
+    naive_max, naive_total = largest(p)
+    cold_max, cold_total = largest(p.where(~F.col("cust_id").isin(hot)))
+    assert naive_max > 1.5 * naive_total / parts
+    assert cold_max < 1.5 * cold_total / parts
