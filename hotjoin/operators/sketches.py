@@ -47,15 +47,24 @@ def heavy_hitters(
 
 
 def count_min_cells(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """The cells of a count-min sketch of ``key``: (row, bucket, cells_count).
+    """The cells of a count-min sketch of ``key``: (row, bucket, cell).
 
-    Each row of ``df`` adds one to one cell in each of the ``depth`` rows.
-    Spark's partial aggregation keeps at most depth x width groups per task.
+    Each row of ``df`` adds one to one bucket in each of the ``depth`` sketch
+    rows. Spark's partial aggregation keeps at most depth x width groups per
+    task, whatever the number of keys.
     """
+    return (
+        _key_cells(df.where(F.col(key).isNotNull()).select(key), key, depth, width)
+        .groupBy("row", "bucket")
+        .agg(F.count(F.lit(1)).alias("cell"))
+    )
+
+
+def _key_cells(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
     rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    hashed = df.where(F.col(key).isNotNull()).select(F.col(key), F.explode(rows).alias("row"))
+    exploded = df.select(F.col(key), F.explode(rows).alias("row"))
     bucket = F.pmod(F.xxhash64(F.col(key), F.col("row")), F.lit(width)).cast("int")
-    return hashed.groupBy("row", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("cell"))
+    return exploded.select(key, "row", bucket.alias("bucket"))
 
 
 def count_min(df: DataFrame, key: str = "cust_id", depth: int = 4, width: int = 1 << 15) -> DataFrame:
@@ -63,22 +72,16 @@ def count_min(df: DataFrame, key: str = "cust_id", depth: int = 4, width: int =
 
     The estimate never falls below the true count. With width w the excess
     exceeds 2/w of the rows in a row with probability at most 1/2, and the
-    minimum over ``depth`` independent rows makes that rare. The sketch
-    (depth x width cells) is broadcast once per row; the keys are never
-    shuffled against it.
+    minimum over ``depth`` independent rows makes that rare. The sketch is
+    built once (depth x width cells, a fixed size) and broadcast. Each
+    distinct key expands to its ``depth`` cells, looks them up map-side and
+    takes the minimum; the keys keep the partitioning of the distinct step,
+    so the minimum needs no further shuffle.
     """
-    cells = count_min_cells(df, key, depth, width)
+    cells = F.broadcast(count_min_cells(df, key, depth, width))
     keys = df.where(F.col(key).isNotNull()).select(key).distinct()
-    est = keys
-    for r in range(depth):
-        b = F.pmod(F.xxhash64(F.col(key), F.lit(r)), F.lit(width)).cast("int")
-        est = est.withColumn(f"__b{r}", b)
-        cell_r = cells.where(F.col("row") == r).select(
-            F.col("bucket").alias(f"__b{r}"), F.col("cell").alias(f"__c{r}")
-        )
-        est = est.join(F.broadcast(cell_r), f"__b{r}", "left")
-    least = F.least(*[F.coalesce(F.col(f"__c{r}"), F.lit(0)) for r in range(depth)])
-    return est.select(key, least.cast("long").alias("est_count"))
+    probes = _key_cells(keys, key, depth, width).join(cells, ["row", "bucket"], "left")
+    return probes.groupBy(key).agg(F.min(F.coalesce("cell", F.lit(0))).cast("long").alias("est_count"))
 
 
 def distinct_estimate(df: DataFrame, key: str = "cust_id", rsd: float = 0.01) -> DataFrame:
