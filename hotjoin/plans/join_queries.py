@@ -234,7 +234,12 @@ def split_counts(left: DataFrame, right: DataFrame, key: str, hot_keys) -> DataF
         lc.select(branch.alias("branch"), F.col("l").alias("p"), zero.alias("s"), zero.alias("j")),
         rc.select(branch.alias("branch"), zero.alias("p"), F.col("r").alias("s"), zero.alias("j")),
         pairs.select("branch", zero.alias("p"), zero.alias("s"), "j"),
-        spark.createDataFrame([("hot", 0, 0, 0), ("cold", 0, 0, 0)], "branch string, p long, s long, j long"),
+        spark.range(1).select(
+            F.explode(F.array(F.lit("hot"), F.lit("cold"))).alias("branch"),
+            zero.alias("p"),
+            zero.alias("s"),
+            zero.alias("j"),
+        ),
     ]
     union = parts[0]
     for part in parts[1:]:
