@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters with codes 0-32, stripped from both ends of a number field.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_CHARS = "".join(chr(i) for i in range(33))
 # An optionally signed run of ASCII digits.
 _INTEGER = r"^[+-]?[0-9]+$"
 # An optionally signed decimal with optional fraction and exponent.
@@ -43,7 +43,8 @@ def field(fields: Column, i: int) -> Column:
 
 
 def strip_control(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    """Remove characters of code 0-32 from both ends (a character-set trim)."""
+    return F.btrim(c, F.lit(_CONTROL_CHARS))
 
 
 def strict_integer(c: Column, sql_type: str = "bigint") -> Column:
@@ -111,3 +112,16 @@ def parse_columns(line: Column, layout=PURCHASE_LINE) -> tuple[list[Column], Col
             continue
         reason = reason.when(parsed_value(fields, i, spec).isNull(), F.lit(f"bad_{spec.name}"))
     return values, reason
+
+
+def reason_from_values(n_fields: Column, layout=PURCHASE_LINE) -> Column:
+    """The rejection reason from already parsed value columns.
+
+    A numeric column is null exactly when its field is missing or invalid,
+    so the reason needs no second parse.
+    """
+    reason = F.when(n_fields < F.lit(len(layout)), F.lit("too_few_fields"))
+    for spec in layout:
+        if spec.kind != "text":
+            reason = reason.when(F.col(spec.name).isNull(), F.lit(f"bad_{spec.name}"))
+    return reason

@@ -34,8 +34,12 @@ def parse_lines(lines: DataFrame, layout=P.PURCHASE_LINE, line_col: str = "line"
     Columns other than the line are carried along, so (file_name, line_no)
     stay attached. ``reason`` is null for accepted lines.
     """
-    values, reason = P.parse_columns(F.col(line_col), layout)
-    return lines.select("*", *values, reason.alias("reason"))
+    fields = P.split_fields(F.col(line_col))
+    values = [P.parsed_value(F.col("__fields"), i, spec).alias(spec.name) for i, spec in enumerate(layout)]
+    split = lines.select("*", fields.alias("__fields"))
+    typed = split.select(*lines.columns, F.size("__fields").alias("__n"), *values)
+    reason = P.reason_from_values(F.col("__n"), layout)
+    return typed.select(*lines.columns, *[s.name for s in layout], reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame, layout=P.PURCHASE_LINE, keep: tuple[str, ...] = ()) -> DataFrame:
