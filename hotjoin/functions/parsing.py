@@ -97,23 +97,6 @@ def parsed_value(fields: Column, i: int, spec: FieldSpec) -> Column:
     return strict_integer(raw, spec.kind)
 
 
-def parse_columns(line: Column, layout=PURCHASE_LINE) -> tuple[list[Column], Column]:
-    """Typed field columns and a rejection reason for one export line.
-
-    The reason is null for an accepted line, ``too_few_fields`` when fewer
-    fields than the layout remain after dropping trailing empty ones, and
-    otherwise ``bad_<field>`` for the first numeric field that fails.
-    """
-    fields = split_fields(line)
-    values = [parsed_value(fields, i, spec).alias(spec.name) for i, spec in enumerate(layout)]
-    reason = F.when(F.size(fields) < F.lit(len(layout)), F.lit("too_few_fields"))
-    for i, spec in enumerate(layout):
-        if spec.kind == "text":
-            continue
-        reason = reason.when(parsed_value(fields, i, spec).isNull(), F.lit(f"bad_{spec.name}"))
-    return values, reason
-
-
 def reason_from_values(n_fields: Column, layout=PURCHASE_LINE) -> Column:
     """The rejection reason from already parsed value columns.
 
