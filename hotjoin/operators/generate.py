@@ -1,9 +1,9 @@
 """Reproducible generated tables, computed by Spark over ``spark.range``.
 
 Every random value is a pure function of (seed, column tag, row id), taken
-from a digest of that text. So a table is the same whatever the cluster size,
-partition count or task retries, different seeds give different tables, and
-any row can be recomputed on its own. Generation is fully distributed: each
+from a 64-bit xxHash of those values. So a table is the same whatever the
+cluster size, partition count or task retries, different seeds give different
+tables, and any row can be recomputed on its own. Generation is fully distributed: each
 task computes its own slice of ids, nothing is built on the driver.
 
 Column kinds (``ColumnSpec.kind``):
@@ -28,20 +28,19 @@ from pyspark.sql import functions as F
 # Transactions generated per customer by the dataset generator.
 TRANSACTIONS_PER_CUSTOMER = 2.643
 
-# Digits of hex taken from a digest for one draw: 60 bits, a non-negative long.
-_DRAW_HEX = 15
+# Keeps 62 bits of a hash: a non-negative long.
+_DRAW_MASK = (1 << 62) - 1
 # Resolution of uniform draws in [0, 1).
 _UNIT_STEPS = 1 << 24
 
 
-def _tagged(seed: int, tag: str, ident: Column) -> Column:
-    return F.concat(F.lit(f"{seed}:{tag}:"), ident.cast("string"))
+def _hash(seed: int, tag: str, ident: Column) -> Column:
+    return F.xxhash64(F.lit(f"{seed}:{tag}"), ident)
 
 
 def draw(seed: int, tag: str, ident: Column) -> Column:
-    """A non-negative 60-bit integer drawn from (seed, tag, id)."""
-    digest = F.md5(_tagged(seed, tag, ident))
-    return F.conv(F.substring(digest, 1, _DRAW_HEX), 16, 10).cast("long")
+    """A non-negative 62-bit integer drawn from (seed, tag, id)."""
+    return _hash(seed, tag, ident).bitwiseAND(F.lit(_DRAW_MASK))
 
 
 def unit(seed: int, tag: str, ident: Column) -> Column:
@@ -52,12 +51,16 @@ def unit(seed: int, tag: str, ident: Column) -> Column:
 def alnum(seed: int, tag: str, ident: Column, min_chars: int) -> Column:
     """Uniform letters and digits from (seed, tag, id), at least ``min_chars`` long.
 
-    Base64 of SHA-256 digests with ``+``, ``/`` and ``=`` removed is uniform
-    over the 62 ASCII letters and digits; each digest gives about 41 of them.
+    The bytes of several 64-bit hashes, base64-encoded with ``+``, ``/`` and
+    ``=`` deleted, are uniform over the 62 ASCII letters and digits. Each
+    hash gives about 10.7 of them; enough hashes are taken that falling short
+    of ``min_chars`` has negligible probability.
     """
-    digests = max(2, math.ceil((min_chars + 10) / 40))
-    hexes = [F.sha2(F.concat(F.lit(f"{seed}:{tag}:{i}:"), ident.cast("string")), 256) for i in range(digests)]
-    return F.regexp_replace(F.base64(F.unhex(F.concat(*hexes))), "[^A-Za-z0-9]", "")
+    words = max(2, math.ceil((min_chars + 20) * 3 / 32))
+    raw = F.concat(
+        *[F.unhex(F.lpad(F.hex(_hash(seed, f"{tag}:{w}", ident)), 16, "0")) for w in range(words)]
+    )
+    return F.translate(F.base64(raw), "+/=", "")
 
 
 @dataclass(frozen=True)

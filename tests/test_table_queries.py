@@ -223,3 +223,15 @@ def test_generate_dataset_writes_text_and_validates(spark, sf001):
         G.generate_dataset(spark, 100, 1.5, 3, 1)
     with pytest.raises(ValueError):
         G.generate_dataset(spark, 100, 0.5, 0, 1)
+
+
+def test_generated_strings_are_uniform_over_62_characters(spark):
+    from pyspark.sql import functions as F
+
+    df = G.generate_table(spark, 20_000, [G.ColumnSpec("s", "string", 20, 50)], seed=9)
+    chars = Counter(ch for r in df.collect() for ch in r.s)
+    assert len(chars) == 62
+    mean = sum(chars.values()) / 62
+    assert all(abs(c - mean) < 0.1 * mean for c in chars.values())
+    lengths = Counter(len(r.s) for r in df.collect())
+    assert set(lengths) == set(range(20, 51))
