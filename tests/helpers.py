@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL."""
+"""Comparison helpers: Spark results against expected results in DuckDB SQL."""
 
 from __future__ import annotations
 
