@@ -120,3 +120,15 @@ def test_landed_lines_numbers_lines(spark):
     )
     got = sorted(tuple(r) for r in SJ.landed_lines(files, "/land").collect())
     assert got == [("x/f1.txt", 1, "a,b"), ("x/f1.txt", 2, ""), ("x/f1.txt", 3, "c"), ("x/f2.txt", 1, "only")]
+
+
+def test_stream_partitions_apply_to_the_stream_only(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, "a", [purchase(1, 1), purchase(2, 2)], 1_700_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    SJ.start_key_counts(stream_of(spark, landing), out, ck, available_now=True, partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.listdir(os.path.join(ck, "state", "0"))
+    assert sorted(state) == ["0", "1", "2", "_metadata"] or sorted(p for p in state if p.isdigit()) == ["0", "1", "2"]
