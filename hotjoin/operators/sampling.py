@@ -79,12 +79,18 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return tagged.repartition(n, carrier_col.alias("__carrier")).drop("__pid", "__idx", "__carrier")
 
 
+_CARRIERS: dict[int, list[int]] = {}
+
+
 def _hash_carriers(spark, n: int) -> list[int]:
     """For each partition p of n, an integer whose hash partitioning gives p.
 
     Found by hashing a small range of integers with Spark's own partition
-    hash; the search range grows until every partition has a carrier.
+    hash; the search range grows until every partition has a carrier. The
+    answer depends only on n, so it is kept for later calls.
     """
+    if n in _CARRIERS:
+        return _CARRIERS[n]
     found: dict[int, int] = {}
     span = max(4 * n, 64)
     start = 0
@@ -100,4 +106,5 @@ def _hash_carriers(spark, n: int) -> list[int]:
             found.setdefault(r["p"], r["id"])
         start += span
         span *= 2
-    return [found[p] for p in range(n)]
+    _CARRIERS[n] = [found[p] for p in range(n)]
+    return _CARRIERS[n]
