@@ -147,14 +147,14 @@ def salted_join(
 ) -> DataFrame:
     """Inner join that spreads every key over ``salts`` tasks.
 
-    Each left row gets a salt from a hash of its own values, which is stable
-    when a task is retried; each right row is copied once per salt. Used for
-    hot keys whose right rows are too large to broadcast.
+    Left rows are dealt round-robin over the salts by their position in
+    their input partition, which is the same when a task is retried; each
+    right row is copied once per salt. Used for hot keys whose right rows are
+    too large to broadcast.
     """
     salts = max(1, int(salts))
-    left_cols = [F.col(f"`{c}`") for c in left.columns]
-    salted_left = left.withColumn("__salt", F.pmod(F.xxhash64(*left_cols), F.lit(salts)))
-    salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_left = left.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     joined = salted_left.join(salted_right.hint("merge"), [key, "__salt"], "inner")
     return joined.drop("__salt")
 
@@ -183,8 +183,13 @@ def hot_broadcast_join(
     size = measure(hot_right)
     if size.bytes <= limit:
         return hot_left.join(F.broadcast(hot_right), key, "inner")
+    # Too large to broadcast: split the left's hot rows into pieces about as
+    # large as the right's hot rows, so each task gets a comparable share and
+    # the right rows are copied no more often than that balance needs.
     spark = left.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    left_rows = hot_left.count()
+    salts = min(parts, max(2, -(-left_rows // max(size.rows, 1))))
     return salted_join(hot_left, hot_right, key, salts)
 
 
