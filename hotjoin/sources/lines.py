@@ -28,6 +28,65 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).text(path).withColumnRenamed("value", "line")
 
 
+def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
+    """Exact (file_name, line_no, line) for lines read by the text source.
+
+    ``lines`` has ``line``, ``path`` (the file) and ``block`` (the byte
+    offset of the file split the line was read from). Rows of one split are
+    read in order, so a line's number is the count of lines in earlier splits
+    of its file plus its position within its split. One small job counts the
+    rows of each split (one row per split reaches the driver); the offsets
+    are then joined back as a broadcast table. Big files stay split over
+    many tasks. With ``root`` the file name is the path below that folder.
+    """
+    spark = lines.sparkSession
+    tagged = lines.withColumn("__row", F.monotonically_increasing_id())
+    splits = (
+        tagged.groupBy("path", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("__row").alias("first"))
+        .collect()
+    )
+    offsets, run, current = [], 0, None
+    for r in sorted(splits, key=lambda r: (r["path"], r["block"])):
+        if r["path"] != current:
+            current, run = r["path"], 0
+        offsets.append((r["path"], r["block"], run, r["first"]))
+        run += r["n"]
+    table = spark.createDataFrame(offsets, "path string, block long, before long, first long")
+    numbered = tagged.join(F.broadcast(table), ["path", "block"], "inner")
+    name = F.col("path")
+    if root is not None:
+        root_name = root.rstrip("/").split("://")[-1].removeprefix("file:")
+        name = F.regexp_extract(F.col("path"), f"{_regex_escape(root_name)}/(.*)$", 1)
+    return numbered.select(
+        name.alias("file_name"),
+        (F.col("before") + F.col("__row") - F.col("first") + 1).alias("line_no"),
+        "line",
+    )
+
+
+def _regex_escape(s: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """(file_name, line_no, line) of a text file or folder, split on newlines only."""
+    raw = (
+        spark.read.schema(LINE_SCHEMA)
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+    )
+    return number_lines(
+        raw.select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+        ),
+        root,
+    )
+
+
 def parse_lines(lines: DataFrame, layout=P.PURCHASE_LINE, line_col: str = "line") -> DataFrame:
     """Every line with its typed fields and a rejection ``reason``.
 

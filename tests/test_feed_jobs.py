@@ -233,3 +233,25 @@ def test_write_join_text_and_untyped_reader(spark, scratch):
     assert raw.columns == ["cust_ID", "trans_ID", "a", "b", "c"]
     assert raw.count() == len(GOLDEN_TX)
     assert set(f.dataType.simpleString() for f in raw.schema.fields) == {"string"}
+
+
+def test_numbered_lines_across_many_splits(spark, scratch):
+    folder = os.path.join(scratch, "landing", "batch")
+    os.makedirs(folder)
+    texts = {}
+    for f in range(3):
+        # Made-up export lines, with blank lines and carriage returns inside lines.
+        rows = [f"{i},{f},x\r,{i % 7}" if i % 5 == 0 else ("" if i % 11 == 0 else f"{i},{f},desc {i},{i * 3}") for i in range(1, 400)]
+        texts[f"batch/f{f}.txt"] = rows
+        with open(os.path.join(folder, f"f{f}.txt"), "w", newline="") as fh:
+            fh.write("\n".join(rows) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = L.read_numbered_lines(spark, os.path.join(scratch, "landing"), root=os.path.join(scratch, "landing"))
+        assert df.rdd.getNumPartitions() > 3
+        got = sorted((r.file_name, r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((name, i + 1, line) for name, rows in texts.items() for i, line in enumerate(rows))
+    assert got == want

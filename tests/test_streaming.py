@@ -114,14 +114,6 @@ def test_stream_skew_join_equals_batch_join(spark, scratch):
     assert got.columns == [f.name for f in SJ.joined_schema().fields]
 
 
-def test_landed_lines_numbers_lines(spark):
-    files = spark.createDataFrame(
-        [("a,b\n\nc\n", "file:/land/x/f1.txt"), ("only", "file:/land/x/f2.txt")], "value string, path string"
-    )
-    got = sorted(tuple(r) for r in SJ.landed_lines(files, "/land").collect())
-    assert got == [("x/f1.txt", 1, "a,b"), ("x/f1.txt", 2, ""), ("x/f1.txt", 3, "c"), ("x/f2.txt", 1, "only")]
-
-
 def test_stream_partitions_apply_to_the_stream_only(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -131,4 +123,4 @@ def test_stream_partitions_apply_to_the_stream_only(spark, scratch):
     SJ.start_key_counts(stream_of(spark, landing), out, ck, available_now=True, partitions=3).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.listdir(os.path.join(ck, "state", "0"))
-    assert sorted(state) == ["0", "1", "2", "_metadata"] or sorted(p for p in state if p.isdigit()) == ["0", "1", "2"]
+    assert sorted(p for p in state if p.isdigit()) == ["0", "1", "2"]
