@@ -188,8 +188,13 @@ def hot_broadcast_join(
     # the right rows are copied no more often than that balance needs.
     spark = left.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    left_rows = hot_left.count()
-    salts = min(parts, max(2, -(-left_rows // max(size.rows, 1))))
+    if left.isStreaming:
+        # A stream cannot be counted up front; each micro-batch is small, so a
+        # modest fixed split is enough.
+        salts = min(parts, 16)
+    else:
+        left_rows = hot_left.count()
+        salts = min(parts, max(2, -(-left_rows // max(size.rows, 1))))
     return salted_join(hot_left, hot_right, key, salts)
 
 

@@ -124,3 +124,20 @@ def test_stream_partitions_apply_to_the_stream_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.listdir(os.path.join(ck, "state", "0"))
     assert sorted(p for p in state if p.isdigit()) == ["0", "1", "2"]
+
+
+def test_stream_skew_join_salted_fallback(spark, scratch):
+    from hotjoin.operators import joins as J
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, "a", [purchase(1, i) for i in range(20)] + [purchase(4, 99)], 1_700_000_000)
+    shoppers = spark.createDataFrame(
+        [(1, "A", 1, "f", 1, 1.0, T0), (1, "B", 1, "m", 1, 1.0, T0), (4, "C", 1, "m", 1, 1.0, T0)],
+        tables.SHOPPER_SCHEMA,
+    )
+    joined = J.hot_broadcast_join(stream_of(spark, landing), shoppers, "cust_id", [1], max_broadcast_bytes=1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    q = joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert SJ.read_parquet_sink(spark, out, SJ.joined_schema()).count() == 40
