@@ -148,12 +148,17 @@ def salted_join(
     """Inner join that spreads every key over ``salts`` tasks.
 
     Left rows are dealt round-robin over the salts by their position in
-    their input partition, which is the same when a task is retried; each
-    right row is copied once per salt. Used for hot keys whose right rows are
+    their input partition (by a hash of their values on a stream), which is
+    the same when a task is retried; each right row is copied once per salt. Used for hot keys whose right rows are
     too large to broadcast.
     """
     salts = max(1, int(salts))
-    salted_left = left.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    if left.isStreaming:
+        # Streams have no row positions; a hash of the row's values is stable too.
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    else:
+        spread = F.monotonically_increasing_id()
+    salted_left = left.withColumn("__salt", F.pmod(spread, F.lit(salts)))
     salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     joined = salted_left.join(salted_right.hint("merge"), [key, "__salt"], "inner")
     return joined.drop("__salt")
