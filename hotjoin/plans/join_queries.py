@@ -288,11 +288,6 @@ def join_fanout_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return join_fanout(p, s)
 
 
-APPROX_JOIN_SIZE_SQL = """
-SELECT CAST(count(*) AS BIGINT) AS est_rows FROM purchases JOIN shoppers USING (cust_id)
-"""
-
-
 ORPHAN_PURCHASES_SQL = """
 SELECT * FROM purchases p
 WHERE p.cust_id IS NULL

@@ -27,11 +27,6 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, fs.makeQualified(p)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    _, _, q = _fs(spark, path)
-    return q.toString().rstrip("/")
-
-
 def check_target(df: DataFrame, path: str) -> None:
     """Refuse a target that is a plain file or that holds an input of ``df``."""
     spark = df.sparkSession
@@ -39,8 +34,9 @@ def check_target(df: DataFrame, path: str) -> None:
     if fs.exists(target) and fs.isFile(target):
         raise UnsafeTarget(f"{path} is a file, not a folder")
     t = target.toString().rstrip("/")
+    # Spark lists input files fully qualified, in the same form as the target.
     for f in df.inputFiles():
-        q = _qualified(spark, f)
+        q = f.rstrip("/")
         if q == t or q.startswith(t + "/"):
             raise UnsafeTarget(f"{path} holds {f}, an input of the result being written")
 
