@@ -11,6 +11,7 @@ still reading.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,17 +28,24 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, fs.makeQualified(p)
 
 
+def _split_uri(uri: str) -> tuple[str, str, str]:
+    parts = urlsplit(uri)
+    return parts.scheme or "file", parts.netloc, parts.path.rstrip("/") or "/"
+
+
 def check_target(df: DataFrame, path: str) -> None:
     """Refuse a target that is a plain file or that holds an input of ``df``."""
     spark = df.sparkSession
     _, fs, target = _fs(spark, path)
     if fs.exists(target) and fs.isFile(target):
         raise UnsafeTarget(f"{path} is a file, not a folder")
-    t = target.toString().rstrip("/")
-    # Spark lists input files fully qualified, in the same form as the target.
+    t_scheme, t_host, t_path = _split_uri(target.toString())
+    # Input files come back fully qualified; compare scheme, authority and path
+    # so that "file:/a" and "file:///a" are the same place.
     for f in df.inputFiles():
-        q = f.rstrip("/")
-        if q == t or q.startswith(t + "/"):
+        scheme, host, fpath = _split_uri(f)
+        same_fs = scheme == t_scheme and host == t_host
+        if same_fs and (fpath == t_path or fpath.startswith(t_path + "/")):
             raise UnsafeTarget(f"{path} holds {f}, an input of the result being written")
 
 
