@@ -15,8 +15,9 @@ computed here without such a loop:
 * The driver walks the levels (one row per distinct count, at most
   sqrt(2 * rows) of them) to get each level's starting totals.
 * Each key's position within its level comes from a global sort: the rank is
-  the partition's offset plus the row's index within its partition. The
-  sorted table is checkpointed so both passes see the same partitions.
+  the partition's offset (a running sum over per-partition counts, joined
+  back by broadcast) plus the row's index within its partition. The sorted
+  table is checkpointed so both passes see the same partitions.
 * The buckets are then computed per key in Arrow batches.
 """
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotjoin.operators import keys as K
+from hotjoin.operators.sampling import partition_offsets
 from hotjoin.session import checkpoint_root
 
 # The per-batch bucket computation runs in Python workers. Shipping this
@@ -118,13 +120,9 @@ def greedy_buckets(df: DataFrame, key: str = "cust_id", b: int = 16) -> DataFram
         F.spark_partition_id().alias("pid"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("idx"),
     ).checkpoint(eager=True)
-    sizes = sorted(
-        (r["pid"], r["n"]) for r in tagged.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect()
+    ranked = tagged.join(F.broadcast(partition_offsets(tagged, "pid")), "pid").select(
+        key, "count", (F.col("__offset") + F.col("idx")).alias("rank")
     )
-    offsets, run = {}, 0
-    for pid, n in sizes:
-        offsets[pid] = run
-        run += n
 
     level_of = {c: n for n, c in enumerate(params)}
     a_all = np.stack([params[c][0] for c in params])
@@ -135,10 +133,10 @@ def greedy_buckets(df: DataFrame, key: str = "cust_id", b: int = 16) -> DataFram
         for pdf in batches:
             if pdf.empty:
                 continue
-            g = pdf["pid"].map(offsets).to_numpy(dtype=np.int64) + pdf["idx"].to_numpy(dtype=np.int64)
+            g = pdf["rank"].to_numpy(dtype=np.int64)
             cnt = pdf["count"].to_numpy(dtype=np.int64)
             li = pdf["count"].map(level_of).to_numpy(dtype=np.int64)
             _, _, bucket = locate(a_all[li], r_all[li], g - first_all[li])
             yield pd.DataFrame({key: pdf[key], "count": cnt, "bucket": bucket.astype(np.int32)})
 
-    return tagged.mapInPandas(assign, schema)
+    return ranked.mapInPandas(assign, schema)

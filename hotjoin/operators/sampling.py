@@ -46,37 +46,39 @@ def first_arrivals(df: DataFrame, ident: str = "trans_id", arrival: str = "loade
     )
 
 
+def partition_offsets(tagged: DataFrame, pid: str = "__pid") -> DataFrame:
+    """Rows before each input partition: (pid, offset), one row per partition.
+
+    A running sum over the per-partition row counts. The table has one row
+    per input partition, so it is small enough to broadcast back.
+    """
+    sizes = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__c"))
+    running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(pid, F.coalesce(F.sum("__c").over(running), F.lit(0)).alias("__offset"))
+
+
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Exactly the rows of ``df`` spread over ``n`` partitions of equal size.
 
     Each row gets its global position from its partition's offset plus its
     index within the partition, and row ``i`` goes to partition ``i mod n``,
     so partition sizes differ by at most one whatever the keys. The offsets
-    come from one small job that counts rows per input partition. Because
-    Spark's hash partitioner takes a hash of the column, the target
-    partition is carried as a value that is known to hash to it.
+    come from a small job over per-partition row counts and are joined back
+    by broadcast. Because Spark's hash partitioner takes a hash of the
+    column, the target partition is carried as a value known to hash to it.
     """
     if n < 1:
         raise ValueError("n must be >= 1")
     spark = df.sparkSession
+    cols = df.columns
     tagged = df.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
-    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("c")).collect()
-    offsets, run = {}, 0
-    for r in sorted(sizes, key=lambda r: r["__pid"]):
-        offsets[r["__pid"]] = run
-        run += r["c"]
-    offset_col = F.lit(0).cast("long")
-    if offsets:
-        offset_map = F.create_map(
-            *[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off).cast("long"))]
-        )
-        offset_col = F.coalesce(offset_map[F.col("__pid")], F.lit(0).cast("long"))
-    target = F.pmod(offset_col + F.col("__idx"), F.lit(n)).cast("int")
+    placed = tagged.join(F.broadcast(partition_offsets(tagged)), "__pid")
+    target = F.pmod(F.col("__offset") + F.col("__idx"), F.lit(n)).cast("int")
     carriers = _hash_carriers(spark, n)
     carrier_col = F.element_at(F.array(*[F.lit(v).cast("long") for v in carriers]), target + 1)
-    return tagged.repartition(n, carrier_col.alias("__carrier")).drop("__pid", "__idx", "__carrier")
+    return placed.repartition(n, carrier_col.alias("__carrier")).select(*cols)
 
 
 _CARRIERS: dict[int, list[int]] = {}

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from hotjoin.functions import parsing as P
 
@@ -34,33 +35,28 @@ def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
     ``lines`` has ``line``, ``path`` (the file) and ``block`` (the byte
     offset of the file split the line was read from). Rows of one split are
     read in order, so a line's number is the count of lines in earlier splits
-    of its file plus its position within its split. One small job counts the
-    rows of each split (one row per split reaches the driver); the offsets
-    are then joined back as a broadcast table. Big files stay split over
-    many tasks. With ``root`` the file name is the path below that folder.
+    of its file plus its position within its split. One small aggregate
+    gives each split's row count and first row id; a running sum per file
+    turns the counts into offsets, and that table (one row per split) is
+    joined back by broadcast. Big files stay split over many tasks. With
+    ``root`` the file name is the path below that folder.
     """
-    spark = lines.sparkSession
     tagged = lines.withColumn("__row", F.monotonically_increasing_id())
-    splits = (
-        tagged.groupBy("path", "block")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("__row").alias("first"))
-        .collect()
+    splits = tagged.groupBy("path", "block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")
     )
-    offsets, run, current = [], 0, None
-    for r in sorted(splits, key=lambda r: (r["path"], r["block"])):
-        if r["path"] != current:
-            current, run = r["path"], 0
-        offsets.append((r["path"], r["block"], run, r["first"]))
-        run += r["n"]
-    table = spark.createDataFrame(offsets, "path string, block long, before long, first long")
-    numbered = tagged.join(F.broadcast(table), ["path", "block"], "inner")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
+    )
+    numbered = tagged.join(F.broadcast(offsets), ["path", "block"], "inner")
     name = F.col("path")
     if root is not None:
         root_name = root.rstrip("/").split("://")[-1].removeprefix("file:")
         name = F.regexp_extract(F.col("path"), f"{_regex_escape(root_name)}/(.*)$", 1)
     return numbered.select(
         name.alias("file_name"),
-        (F.col("before") + F.col("__row") - F.col("first") + 1).alias("line_no"),
+        (F.col("__before") + F.col("__row") - F.col("__first") + 1).alias("line_no"),
         "line",
     )
 
