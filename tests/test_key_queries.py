@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 
 from hotjoin.plans import key_queries as Q
