@@ -32,18 +32,14 @@ def capped_sample(df: DataFrame, key: str, m: int, seed: int = 7) -> DataFrame:
 def first_arrivals(df: DataFrame, ident: str = "trans_id", arrival: str = "loaded_ts") -> DataFrame:
     """One row per ``ident``: the row with the earliest ``arrival``.
 
-    ``min`` over a struct led by the arrival time picks the first delivery.
-    It is an ordinary aggregate, so Spark combines repeats map-side before
-    the shuffle. Rows tied on (ident, arrival) must be identical copies.
+    ``row_number`` over each ident ordered by arrival, keeping the first.
+    Spark plans the ``<= 1`` filter with a partial window group limit before
+    the shuffle, so each map task forwards one row per ident: a group of
+    copies holding a third of all rows arrives at its reducer as one row per
+    map task. Rows tied on (ident, arrival) must be identical copies.
     """
-    others = [c for c in df.columns if c not in (ident, arrival)]
-    first = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others])).alias("__first")
-    return df.groupBy(ident).agg(first).select(
-        *[
-            F.col(ident) if c == ident else F.col(f"__first.{c}").alias(c)
-            for c in df.columns
-        ]
-    )
+    w = Window.partitionBy(ident).orderBy(F.col(arrival).asc_nulls_last())
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= 1).drop("__rn")
 
 
 def partition_offsets(tagged: DataFrame, pid: str = "__pid") -> DataFrame:
