@@ -107,7 +107,7 @@ def test_stream_skew_join_equals_batch_join(spark, scratch):
     )
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     SJ.start_skew_join(stream_of(spark, landing), shoppers, [1, 77], out, ck, available_now=True).awaitTermination()
-    got = SJ.read_parquet_sink(spark, out, SJ.joined_schema())
+    got = SJ.read_joined(spark, out)
     assert got.count() == 5
     assert got.columns == [f.name for f in SJ.joined_schema().fields]
 
@@ -139,3 +139,19 @@ def test_stream_skew_join_salted_fallback(spark, scratch):
     q = joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
     q.awaitTermination()
     assert SJ.read_parquet_sink(spark, out, SJ.joined_schema()).count() == 40
+
+
+def test_micro_batch_join_both_strategies(spark):
+    from tests.helpers import bag
+
+    batch = spark.createDataFrame([purchase(1, 1), purchase(4, 2), purchase(4, 3), purchase(9, 4), purchase(None, 5)], tables.PURCHASE_SCHEMA)
+    shoppers = spark.createDataFrame(
+        [(1, "A", 1, "f", 1, 1.0, T0), (4, "B", 1, "m", 1, 1.0, T0), (4, "C", 1, "m", 1, 1.0, T0)],
+        tables.SHOPPER_SCHEMA,
+    )
+    want = bag(batch.join(shoppers, "cust_id").collect())
+    assert sum(want.values()) == 5
+    for hot, limit in (([1], None), ([1], 1), ([], None), ([], 1)):
+        got = SJ.micro_batch_join(batch, shoppers, hot, limit)
+        assert got.columns == [f.name for f in SJ.joined_schema().fields]
+        assert bag(got.collect()) == want
