@@ -128,14 +128,16 @@ def hinted_keys(hints: DataFrame, table_name: str) -> list:
     The hint table is hand-kept and small; the list size is checked before
     it is used as literals.
     """
-    rows = (
-        hints.where((F.col("table_name") == F.lit(table_name)) & F.col("key_value").isNotNull())
-        .select("key_value")
-        .distinct()
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
+    wanted = hints.where((F.col("table_name") == F.lit(table_name)) & F.col("key_value").isNotNull()).select(
+        "key_value"
     )
-    keys = sorted(r["key_value"] for r in rows)
+    # A hint table is hand-kept: read its few rows in one pass and drop
+    # repeats here. Only if it is unexpectedly long is a distinct query run.
+    cap = 16 * MAX_HOT_KEYS
+    rows = wanted.limit(cap + 1).collect()
+    if len(rows) > cap:
+        rows = wanted.distinct().limit(MAX_HOT_KEYS + 1).collect()
+    keys = sorted({r["key_value"] for r in rows})
     _check_list_size(len(keys))
     return keys
 
