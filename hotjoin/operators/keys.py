@@ -300,3 +300,31 @@ def top_keys_per_group(
         .where(F.col("rank") <= k)
         .select(group_name, "rank", key, "count")
     )
+
+
+def shuffle_partition_load(df: DataFrame, key: str, partitions: int, hot_keys=()) -> DataFrame:
+    """Rows each shuffle partition receives when ``df`` is hash-partitioned on ``key``.
+
+    Spark's hash partitioning sends a row to ``pmod(hash(key), partitions)``;
+    the same expression over per-key counts gives each partition's load
+    without moving any row. ``rows`` is the plain load and ``cold_rows`` the
+    load once the hot keys are taken out (as the hybrid join does), so the
+    straggler a plain join would have, and what the split leaves, can be read
+    off before running either join. Null keys are left out (they join
+    nothing). Every partition appears, empty ones with zeros.
+    """
+    if partitions < 1:
+        raise ValueError("partitions must be >= 1")
+    hot = clean_key_list(hot_keys)
+    counts = row_counts(df, key, "rows")
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    loads = counts.groupBy(F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int").alias("partition")).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(is_hot, F.lit(0)).otherwise(F.col("rows"))).alias("cold_rows"),
+    )
+    every = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition"))
+    return every.join(loads, "partition", "left").select(
+        "partition",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("cold_rows", F.lit(0)).cast("long").alias("cold_rows"),
+    )

@@ -354,3 +354,10 @@ def duplicate_shopper_keys(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_key_assignment(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Purchase keys spread over 16 buckets by the greedy largest-first rule."""
     return B.greedy_buckets(tables.purchases(spark, folder), KEY, b=buckets)
+
+
+def shuffle_partition_load(spark: SparkSession, folder: str, partitions: int = 200) -> DataFrame:
+    """Purchase rows per shuffle partition of a plain join on cust_id, with and without the hinted hot keys."""
+    p = tables.purchases(spark, folder)
+    hinted = K.hinted_keys(tables.skew_hints(spark, folder), "purchases")
+    return K.shuffle_partition_load(p, KEY, partitions, hinted)
