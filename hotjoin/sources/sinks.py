@@ -60,8 +60,10 @@ def replace_output(
 
     Inputs are resolved and the target checked before any write. The new
     data goes to a hidden sibling folder; if that write fails the earlier
-    result is untouched. The earlier folder is then renamed aside, the new
-    one renamed into place, and the set-aside copy removed.
+    result is untouched. The earlier folder is then renamed aside to a
+    hidden sibling (``.NAME.replaced-<tag>``, never deleted by this
+    function, so an earlier result is not lost by mistake) and the new one
+    renamed into place. Readers of ``path`` see only the new result.
     """
     check_target(df, path)
     spark = df.sparkSession
@@ -82,7 +84,6 @@ def replace_output(
         if not fs.rename(staging, target):
             fs.rename(aside, target)
             raise OSError(f"could not move the new result into {path}")
-        fs.delete(aside, True)
     else:
         fs.mkdirs(parent)
         if not fs.rename(staging, target):

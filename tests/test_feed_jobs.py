@@ -255,3 +255,14 @@ def test_numbered_lines_across_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted((name, i + 1, line) for name, rows in texts.items() for i, line in enumerate(rows))
     assert got == want
+
+
+def test_replace_output_keeps_earlier_result_aside(spark, scratch):
+    target = os.path.join(scratch, "target")
+    spark.range(3).write.parquet(target)
+    sinks.replace_output(spark.range(10, 12), target)
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [10, 11]
+    aside = [d for d in os.listdir(scratch) if d.startswith(".target.replaced-")]
+    assert len(aside) == 1
+    assert sorted(r.id for r in spark.read.parquet(os.path.join(scratch, aside[0])).collect()) == [0, 1, 2]
+    assert not [d for d in os.listdir(scratch) if ".staging-" in d]
