@@ -317,6 +317,22 @@ def salt_plan(spark: SparkSession, folder: str) -> DataFrame:
     return K.salt_plan(tables.purchases(spark, folder), KEY, pieces=200)
 
 
+ITERATIVE_HOT_KEY_PEEL_SQL = """
+WITH RECURSIVE c AS (
+  SELECT cust_id, count(*) AS rows, row_number() OVER (ORDER BY count(*) DESC, cust_id) AS pos
+  FROM purchases WHERE cust_id IS NOT NULL GROUP BY cust_id),
+peel(round, cust_id, rows, share, remaining) AS (
+  SELECT 1, cust_id, rows, rows / (SELECT count(*) FROM purchases),
+         (SELECT count(*) FROM purchases) - rows
+  FROM c WHERE pos = 1 AND rows / (SELECT count(*) FROM purchases) >= 0.05
+  UNION ALL
+  SELECT p.round + 1, c.cust_id, c.rows, c.rows / p.remaining, p.remaining - c.rows
+  FROM peel p JOIN c ON c.pos = p.round + 1
+  WHERE p.remaining > 0 AND c.rows / p.remaining >= 0.05)
+SELECT CAST(round AS INTEGER) AS round, cust_id, rows, CAST(share AS DOUBLE) AS share FROM peel
+"""
+
+
 def iterative_hot_key_peel(spark: SparkSession, folder: str) -> DataFrame:
     """Hot keys taken one by one while each holds 5% of the rows still left."""
     p = tables.purchases(spark, folder)

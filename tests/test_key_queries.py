@@ -19,6 +19,7 @@ CASES = [
     (Q.key_skew_profile, Q.KEY_SKEW_PROFILE_SQL),
     (Q.salt_plan, Q.SALT_PLAN_SQL),
     (Q.duplicate_shopper_keys, Q.DUPLICATE_SHOPPER_KEYS_SQL),
+    (Q.iterative_hot_key_peel, Q.ITERATIVE_HOT_KEY_PEEL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
