@@ -367,6 +367,24 @@ def duplicate_shopper_keys(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_keys(tables.shoppers(spark, folder), KEY)
 
 
+# The greedy rule stated key by key as a recursive query: each step gives the
+# next key (count descending, key ascending) to the first bucket with the
+# smallest total.
+BALANCED_KEY_ASSIGNMENT_SQL = """
+WITH RECURSIVE c AS (
+  SELECT cust_id, count(*) AS cnt, row_number() OVER (ORDER BY count(*) DESC, cust_id) AS pos
+  FROM purchases WHERE cust_id IS NOT NULL GROUP BY cust_id),
+g(pos, cust_id, cnt, bucket, totals) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::INTEGER, list_transform(range(16), lambda i: 0::BIGINT)
+  UNION ALL
+  SELECT c.pos, c.cust_id, c.cnt, b.bucket,
+         list_transform(range(16), lambda i: g.totals[i + 1] + CASE WHEN i = b.bucket THEN c.cnt ELSE 0 END)
+  FROM g JOIN c ON c.pos = g.pos + 1,
+       LATERAL (SELECT CAST(list_position(g.totals, list_min(g.totals)) - 1 AS INTEGER) AS bucket) b)
+SELECT cust_id, cnt AS count, bucket FROM g WHERE pos > 0
+"""
+
+
 def balanced_key_assignment(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Purchase keys spread over 16 buckets by the greedy largest-first rule."""
     return B.greedy_buckets(tables.purchases(spark, folder), KEY, b=buckets)

@@ -20,6 +20,7 @@ CASES = [
     (Q.salt_plan, Q.SALT_PLAN_SQL),
     (Q.duplicate_shopper_keys, Q.DUPLICATE_SHOPPER_KEYS_SQL),
     (Q.iterative_hot_key_peel, Q.ITERATIVE_HOT_KEY_PEEL_SQL),
+    (Q.balanced_key_assignment, Q.BALANCED_KEY_ASSIGNMENT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
