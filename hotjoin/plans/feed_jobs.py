@@ -116,6 +116,37 @@ def scan_shopper_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.accepted(parsed_shopper_lines(spark, folder), P.SHOPPER_LINE)
 
 
+def _duck_csv_field(i: int) -> str:
+    f = f"f[{i}]"
+    return (
+        f"CASE WHEN {f} IS NULL OR {f} = '' OR {f} = '\"\"' THEN NULL "
+        f"WHEN starts_with({f}, '\"') AND length({f}) > 1 AND ends_with({f}, '\"') THEN {f}[2:-2] "
+        f"WHEN starts_with({f}, '\"') THEN {f}[2:] ELSE {f} END"
+    )
+
+
+def _duck_untyped(names) -> str:
+    """DuckDB restatement of the untyped CSV reading of the purchase export.
+
+    Each field follows a comma (one is put in front of the line): a quoted
+    field runs to its closing quote, or to the end of the line when the
+    quote is never closed; quotes are removed, empty fields are null, and
+    lines of only codes 0-32 are skipped.
+    """
+    blank = " || ".join(f"chr({i})" for i in range(33))
+    cols = ", ".join(f"{_duck_csv_field(i + 1)} AS {n}" for i, n in enumerate(names))
+    return f"""
+WITH r AS (
+  SELECT regexp_extract_all(',' || line, ',("[^"]*"|"[^"]*$|[^,]*)', 1) AS f
+  FROM purchase_feed WHERE trim(line, {blank}) <> '')
+SELECT {cols} FROM r
+"""
+
+
+SCAN_UNTYPED_CSV_SQL = _duck_untyped([f"_c{i}" for i in range(5)])
+RENAME_POSITIONAL_SQL = _duck_untyped(tables.TRANSACTION_FIELDS)
+
+
 def scan_untyped_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase export as headerless CSV: five positional string columns."""
     return L.untyped_csv(tables.purchase_feed(spark, folder), width=5)

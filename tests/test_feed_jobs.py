@@ -15,6 +15,8 @@ CASES = [
     (Q.scan_shopper_lines, Q.SCAN_SHOPPER_LINES_SQL),
     (Q.feed_error_summary, Q.FEED_ERROR_SUMMARY_SQL),
     (Q.reject_bad_lines, Q.REJECT_BAD_LINES_SQL),
+    (Q.scan_untyped_csv, Q.SCAN_UNTYPED_CSV_SQL),
+    (Q.rename_positional, Q.RENAME_POSITIONAL_SQL),
     (Q.write_join_text, Q.WRITE_JOIN_TEXT_SQL),
     (Q.plain_feed_join, Q.PLAIN_FEED_JOIN_SQL),
     (Q.hybrid_feed_join, Q.HYBRID_FEED_JOIN_SQL),
