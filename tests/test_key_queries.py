@@ -138,3 +138,25 @@ def test_shuffle_partitions_match_spark_exchange(spark):
     load = {r.partition: r.rows for r in K.shuffle_partition_load(df, "k", 7).collect()}
     actual = df.repartition(7, "k").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert {r.p: r["count"] for r in actual} == {p: n for p, n in load.items() if n}
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd_dir"])
+def test_sketch_candidates_equal_exact_top_keys_on_skewed_data(spark, request, folder_fixture):
+    from hotjoin.operators import keys as K
+    from hotjoin.sources import tables
+
+    folder = request.getfixturevalue(folder_fixture)
+    p = tables.purchases(spark, folder)
+    for k in (1, 3, 5):
+        assert K.hot_key_candidates(p, "cust_id", k) == K.busiest_keys(p, "cust_id", k)
+
+
+def test_sketch_candidates_on_flat_keys_are_busy_keys(spark):
+    from pyspark.sql import functions as F
+
+    from hotjoin.operators import keys as K
+
+    # Made-up flat keys: every key has 3 rows except key 7, which has 4.
+    df = spark.range(3000).select((F.col("id") % 1000).alias("k")).unionByName(spark.range(1).select(F.lit(7).cast("long").alias("k")))
+    got = K.hot_key_candidates(df, "k", 3)
+    assert len(got) == 3 and 7 in got
