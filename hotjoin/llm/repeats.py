@@ -133,9 +133,9 @@ def with_repeats(docs: DataFrame, id_column: str, text_column: str, passages: Pa
     as the later one. The column is null where nothing repeats.
     """
     key = free_name(docs, "key", out)
-    # Both joins below use this one exchange of the texts.
     keyed = docs.withColumn(key, row_key([id_column, text_column]))
-    texts = keyed.select(F.col(key).alias("key"), F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    plain = [F.col(key).alias("key"), F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")]
+    texts = keyed.select(*plain)
     tail = f"key long, id {texts.schema['id'].dataType.simpleString()}"
     flags = "begin int, count int, later boolean, repeated boolean"
 
@@ -147,8 +147,9 @@ def with_repeats(docs: DataFrame, id_column: str, text_column: str, passages: Pa
     runs = stored(runs.filter("repeat or open"), "repeated-runs")
 
     listed = F.collect_list(F.struct("begin", "count"))
-    unsettled = runs.filter("open").groupBy("key").agg(listed.alias("runs"))
-    windows = texts.join(unsettled, "key").select("key", "id", "text", "runs")
+    unsettled = runs.filter("open").groupBy(F.col("key").alias(key)).agg(listed.alias(out))
+    # Joined as at the end, so that one exchange of the texts serves both joins.
+    windows = keyed.drop(out).join(unsettled, key).select(*plain, F.col(out).alias("runs"))
     windows = windows.mapInArrow(_windows(passages), f"{tail}, one long, two long, {flags}")
     windows = windows.select("key", "begin", "count", _fate(passages.keep_first, "one", "two")[0].alias("repeat"))
 
