@@ -1,7 +1,7 @@
 """Judge texts by how much of them repeats itself.
 
 The hashes of word n-grams are rolled on from one length to the next, and the characters that lie in
-n-grams or lines occurring more than once are measured against the text's own length.
+copies of earlier n-grams or lines are measured against the text's own length.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ class QualityLimits:
 
     Texts need ``least_words`` words, and at most ``repeat_percent`` per cent of their words may lie in
     3-word windows found twice or more. ``ngram_shares`` holds, per n-gram length, the largest share of
-    word characters in n-grams found twice or more; ``line_share`` is the same for repeated lines, and
+    word characters in n-grams that also start earlier; ``line_share`` is the same for lines, and
     ``symbol_share`` the largest number of symbols per word.
     """
 
@@ -37,18 +37,23 @@ class QualityLimits:
     symbol_share: float = 0.10
 
 
-def _repeated(ids: np.ndarray, n: int) -> np.ndarray | None:
-    """Which words lie in an n-gram that occurs twice or more; None if there is no such n-gram."""
+def _inside(marked: np.ndarray, n: int) -> np.ndarray:
+    """Which words lie in a marked n-gram."""
+    edge = np.zeros(len(marked) + n, np.int32)
+    edge[: len(marked)] += marked
+    edge[n:] -= marked
+    return np.cumsum(edge[:-1]) > 0
+
+
+def _repeated(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams also start earlier in the text, and which occur twice or more."""
     order = np.argsort(ids, kind="stable")
     same = ids[order[1:]] == ids[order[:-1]]
-    if not same.any():
-        return None
-    edge = np.zeros(len(ids) + n, np.int32)
-    twice = np.zeros(len(ids), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
-    edge[: len(ids)] += twice
-    edge[n:] -= twice
-    return np.cumsum(edge[:-1]) > 0
+    later = np.zeros(len(ids), bool)
+    later[order[1:][same]] = True
+    twice = later.copy()
+    twice[order[:-1][same]] = True
+    return later, twice
 
 
 def judge(text: str | None, limits: QualityLimits) -> dict[str, object]:
@@ -71,23 +76,23 @@ def judge(text: str | None, limits: QualityLimits) -> dict[str, object]:
         elif words(line):
             seen.add(line)
 
-    repeat_words, worst = 0, True
+    repeat_words, varied = 0, True
     single = ids = mix(word_ids(tokens))
     for length in range(2, min(max(3, *limits.ngram_shares), n) + 1):
         ids = join_ids(ids[:-1], single[length - 1 :])
         if length != 3 and length not in limits.ngram_shares:
             continue
-        inside = _repeated(ids, length)
-        if inside is None and length >= 3:
+        later, twice = _repeated(ids)
+        if length >= 3 and not later.any():
             break  # nor does any longer n-gram repeat
-        if inside is not None and length == 3:
-            repeat_words = int(inside.sum())
-        if inside is not None and length in limits.ngram_shares:
-            worst = worst and int(chars[inside].sum()) <= limits.ngram_shares[length] * total
+        if length == 3:
+            repeat_words = int(_inside(twice, length).sum())
+        if length in limits.ngram_shares:
+            varied = varied and int(chars[_inside(later, length)].sum()) <= limits.ngram_shares[length] * total
     base_failed = n < limits.least_words or 100 * repeat_words > limits.repeat_percent * n
     return {
         "n_words": n, "word_chars": total, "n_symbols": symbols, "n_dup_lines": dup_lines, "n_repeat_words": repeat_words, "base_failed": base_failed,
-        "kept": not base_failed and worst and dup_line_chars <= limits.line_share * total and symbols <= limits.symbol_share * n,
+        "kept": not base_failed and varied and dup_line_chars <= limits.line_share * total and symbols <= limits.symbol_share * n,
     }
 
 
