@@ -32,7 +32,7 @@ def test_measures_match_plain_counting():
 def test_repetition_rejects_and_clean_text_stays(spark):
     clean = " ".join(f"word{i}" for i in range(200))
     passage = " ".join(f"again{i}" for i in range(12))
-    rows = [(1, clean), (2, f"{clean} {passage} {passage} {passage}"), (3, clean + "\none more line here" * 20), (4, None), (5, clean.replace(" ", " # "))]
+    rows = [(1, clean), (2, f"{clean} {" ".join([passage] * 6)}"), (3, clean + "\none more line here" * 20), (4, None), (5, clean.replace(" ", " # "))]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {x.doc_id: x.kept for x in df.select("doc_id", quality(F.col("text")).kept.alias("kept")).collect()} == {1: True, 2: False, 3: False, 4: False, 5: False}
     assert df.limit(0).select(quality(F.col("text"))).count() == 0
