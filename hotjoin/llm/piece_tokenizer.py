@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,10 +27,10 @@ from hotjoin.sources import tables
 SPACE = "▁"
 
 #: Distinct text units whose tokens a worker remembers, and their longest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
 
 #: Neighbouring token pairs whose check a worker remembers.
-CHECKED_PAIRS = 1_000_000
+CHECKED_PAIRS = 200_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -58,7 +59,7 @@ class PieceTokenizer:
             if self.merge(piece) == [piece]:
                 self.matcher.add_word(piece, len(piece))
         self.matcher.make_automaton()
-        self.known: dict[str, np.ndarray] = {}
+        self.known = lru_cache(REMEMBERED)(self.unit_ids)
         # What each id stands for in a decoded text.
         surface = {i: bytes([b]) for b, i in self.byte_ids.items()} | {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.surface = [surface.get(i, " ⁇ ".encode() if library.is_unknown(i) else b"") for i in range(size)]
@@ -81,23 +82,28 @@ class PieceTokenizer:
 
     def tokens(self, text: str) -> list[str]:
         """The pieces of a normalised text; characters without a piece stand alone."""
-        lengths: list[list[int]] = [[1] for _ in text]
+        # Matches arrive by their end, so the longest one at a position comes last.
+        lengths: dict[int, list[int]] = {}
         for end, length in self.matcher.iter(text):
-            lengths[end - length + 1].append(length)
+            start = end - length + 1
+            if start in lengths:
+                lengths[start].append(length)
+            else:
+                lengths[start] = [1, length]
         failed = bytearray(len(text) // 8 + 1)
         out: list[str] = []
         tried: list[int] = []  # how many of the longest matches at a token's position were passed over
-        at, skip = 0, 0
+        alone = [1]
+        at, skip, fits = 0, 0, self.fits
         while at < len(text):
-            # Matches arrive by their end, so the longest one at a position comes last.
-            options = lengths[at]
+            options = lengths.get(at, alone)
             for k in range(skip, len(options)):
                 length = options[-1 - k]
                 end = at + length
                 if failed[end >> 3] >> (end & 7) & 1:
                     continue
                 token = text[at:end]
-                if not out or self.fits(out[-1], token):
+                if not out or fits(out[-1], token):
                     out.append(token)
                     tried.append(k)
                     at, skip = end, 0
@@ -108,20 +114,15 @@ class PieceTokenizer:
                 skip = tried.pop() + 1
         return out
 
-    def unit_ids(self, unit: str) -> np.ndarray:
-        """Ids of a text between two places that nothing merges across."""
-        found = self.known.get(unit)
-        if found is None:
-            ids: list[int] = []
-            for token in self.tokens(unit.replace(" ", SPACE)):
-                known = self.ids.get(token)
-                ids.extend([known] if known is not None else [self.byte_ids.get(b, self.library.unk_id()) for b in token.encode()] if self.byte_ids else [self.library.unk_id()])
-            found = np.array(ids, np.int32)
-            if len(unit) <= REMEMBERED_LENGTH:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[unit] = found
-        return found
+    def unit_ids(self, unit: str) -> bytes:
+        """Ids, as 32-bit numbers, of a text between two places that nothing merges across."""
+        ids: list[int] = []
+        for token in self.tokens(unit.replace(" ", SPACE)):
+            if token in self.ids:
+                ids.append(self.ids[token])
+            else:
+                ids += [self.byte_ids[b] for b in token.encode()] if self.byte_ids else [self.library.unk_id()]
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Ids of each text; a null text is encoded as an empty one."""
@@ -133,9 +134,9 @@ class PieceTokenizer:
         cut[[0, *ends.tolist()]] = True
         bounds = np.flatnonzero(cut)
         units = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        distinct = [self.unit_ids(u) for u in units.dictionary.to_pylist()]
-        which = units.indices.to_numpy()
-        flat, offsets = gather(np.concatenate([np.zeros(0, np.int32), *distinct]), np.cumsum([0, *map(len, distinct)]), which)
+        distinct = [self.known(u) if len(u) <= REMEMBERED_LENGTH else self.unit_ids(u) for u in units.dictionary.to_pylist()]
+        starts = np.cumsum([0, *map(len, distinct)]) // 4
+        flat, offsets = gather(np.frombuffer(b"".join(distinct), np.int32), starts, units.indices.to_numpy())
         at = np.searchsorted(bounds, np.concatenate(([0], ends)))
         return pa.ListArray.from_arrays(pa.array(offsets[at].astype(np.int32)), pa.array(flat))
 
@@ -161,7 +162,7 @@ def _tokenizer(model: bytes) -> PieceTokenizer:
     return PieceTokenizer(model)
 
 
-def _parts(texts: pa.Array, most: int = 1 << 22) -> Iterator[list[str | None]]:
+def _parts(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str | None]]:
     """Texts in lists of about ``most`` characters, which bounds the memory of a worker."""
     part, held = [], 0
     for t in texts.to_pylist():
