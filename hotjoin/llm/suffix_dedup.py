@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotjoin.llm.common import free_name
@@ -59,6 +59,16 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     return found.withColumn(out, cut(F.col(f"`{text_column}`"), F.col(runs))).drop(runs)
 
 
+def whole_characters(content: Column) -> Column:
+    """The text of UTF-8 bytes, without characters that a cut has left incomplete."""
+
+    @F.arrow_udf("string")
+    def decode(parts: pa.Array) -> pa.Array:
+        return pa.array([None if p is None else p.decode("utf-8", "ignore") for p in parts.to_pylist()], pa.string())
+
+    return decode(content)
+
+
 def string_dedup(spark, folder: str) -> DataFrame:
     """Every document with the bytes and spans cut as repeats and a digest of the bytes left."""
     deduped = remove_repeated_strings(tables.load(spark, folder, "documents").select("doc_id", "text"))
