@@ -27,10 +27,10 @@ from hotjoin.sources import tables
 SPACE = "▁"
 
 #: Distinct text units whose tokens a worker remembers, and their longest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
 
 #: Neighbouring token pairs whose check a worker remembers.
-CHECKED_PAIRS = 200_000
+CHECKED_PAIRS = 150_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -162,16 +162,12 @@ def _tokenizer(model: bytes) -> PieceTokenizer:
     return PieceTokenizer(model)
 
 
-def _parts(texts: pa.Array, most: int = 1 << 21) -> Iterator[list[str | None]]:
-    """Texts in lists of about ``most`` characters, which bounds the memory of a worker."""
-    part, held = [], 0
-    for t in texts.to_pylist():
-        part.append(t)
-        held += len(t or "")
-        if held >= most:
-            yield part
-            part, held = [], 0
-    yield part
+def _parts(texts: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
+    """Texts in slices of about ``most`` bytes, which bounds the memory of a worker."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    cuts = np.flatnonzero(np.diff(total // most, prepend=0)).tolist()
+    for begin, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        yield texts.slice(begin, end - begin)
 
 
 def encoded(text: Column, model: bytes) -> Column:
@@ -179,7 +175,7 @@ def encoded(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_tokenizer(model).encode(part) for part in _parts(texts)])
+        return pa.concat_arrays([_tokenizer(model).encode(part.to_pylist()) for part in _parts(texts)])
 
     return encode(text)
 
@@ -189,8 +185,8 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        step = 1000
-        return pa.array([t for at in range(0, len(lists), step) for t in _tokenizer(model).decode(lists.slice(at, step))], pa.string())
+        step = 500
+        return pa.concat_arrays([pa.array(_tokenizer(model).decode(lists.slice(at, step)), pa.string()) for at in range(0, len(lists) or 1, step)])
 
     return decode(ids)
 

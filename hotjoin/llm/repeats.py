@@ -27,7 +27,7 @@ _SECOND = np.uint64(0xA0761D6478BD642F)
 class Passages:
     """What counts as a repeated passage.
 
-    ``units`` turns a text (or null) into an array of 64-bit units, ``window`` is the length of a
+    ``units`` turns a text (or null) into an array of unsigned units, ``window`` is the length of a
     passage in units, ``gram`` that of an anchor. With ``keep_first``, the first occurrence (by id,
     then position) is no repeat.
     """
@@ -105,7 +105,7 @@ def _windows(passages: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 yield compare(batch, parts, rank)
 
     def compare(batch: pa.RecordBatch, parts: list, rank: np.ndarray) -> pa.RecordBatch:
-        units = np.concatenate([p[3] for p in parts])
+        units = np.concatenate([p[3] for p in parts]).astype(np.uint64)
         row, first, count = (np.repeat([p[k] for p in parts], [p[2] for p in parts]) for k in range(3))
         starts = np.cumsum([0, *(len(p[3]) for p in parts[:-1])])
         offset = np.arange(len(row)) - np.repeat(np.cumsum([0, *(p[2] for p in parts[:-1])]), [p[2] for p in parts])

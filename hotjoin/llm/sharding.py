@@ -19,7 +19,7 @@ ROUNDS = 4
 SHARDS = 24
 
 #: Rows that are numbered together in one task.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def permuted(number: Column, size: int, seed: int) -> Column:
@@ -58,7 +58,7 @@ def number_rows(df: DataFrame, columns: list[str], out: str, rows: int) -> DataF
     # One row for each BUCKET_ROWS rows of the table.
     starts = sizes.select(bucket, (F.sum(size).over(Window.orderBy(bucket)) - F.col(size)).alias(before))
     within = F.row_number().over(Window.partitionBy(bucket).orderBy(order, *[F.col(f"`{c}`") for c in columns]))
-    return df.join(F.broadcast(starts), bucket).withColumn(out, within - 1 + F.col(before)).drop(order, bucket, before, size)
+    return df.join(starts, bucket).withColumn(out, within - 1 + F.col(before)).drop(order, bucket, before, size)
 
 
 def deal_to_shards(df: DataFrame, columns: list[str], shards: int = SHARDS, seed: int = 1) -> DataFrame:

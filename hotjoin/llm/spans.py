@@ -83,7 +83,7 @@ def anchored_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int) -
     ends. Returns, per run, ``begin`` (its first window), ``count``, ``anchor`` (the gram's
     identifier), ``path`` (the identifier of all units that the run covers), and per window ``ids``.
     """
-    grams = refine(mix(units + _ODD), 1, gram)
+    grams = refine(mix(units.astype(np.uint64) + _ODD), 1, gram)
     ids = refine(grams, gram, window)
     grams = mix(grams)
     order = (grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64)

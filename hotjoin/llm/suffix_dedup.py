@@ -26,7 +26,7 @@ RESULT = "content binary, n_bytes long, n_removed long, spans array<struct<begin
 
 
 def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8).astype(np.uint64)
+    return np.frombuffer((text or "").encode(), np.uint8)
 
 
 def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, keep_first: bool = False, out: str = "deduped") -> DataFrame:
