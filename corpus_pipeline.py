@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hotjoin.llm.common import free_name, row_key, stored
 from hotjoin.llm.decontamination import find_leaks
-from hotjoin.llm.piece_tokenizer import decoded, encoded, read_model
+from hotjoin.llm.piece_tokenizer import encoded_and_decoded, read_model
 from hotjoin.llm.quality_rules import quality
 from hotjoin.llm.simhash_dedup import near_duplicates
 from hotjoin.llm.suffix_dedup import remove_repeated_strings, whole_characters
@@ -50,8 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document, and the text that they stand for."""
-    model = read_model()
-    return docs.select("doc_id", encoded(F.col("text"), model).alias("ids")).withColumn("text", decoded(F.col("ids"), model))
+    return docs.select("doc_id", encoded_and_decoded(F.col("text"), read_model()).alias("t")).select("doc_id", "t.ids", "t.text")
 
 
 STAGES = [

@@ -27,10 +27,10 @@ from hotjoin.sources import tables
 SPACE = "▁"
 
 #: Distinct text units whose tokens a worker remembers, and their longest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 32
 
 #: Neighbouring token pairs whose check a worker remembers.
-CHECKED_PAIRS = 150_000
+CHECKED_PAIRS = 200_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -162,7 +162,7 @@ def _tokenizer(model: bytes) -> PieceTokenizer:
     return PieceTokenizer(model)
 
 
-def _parts(texts: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
+def _parts(texts: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
     """Texts in slices of about ``most`` bytes, which bounds the memory of a worker."""
     total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
     cuts = np.flatnonzero(np.diff(total // most, prepend=0)).tolist()
@@ -191,6 +191,23 @@ def decoded(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
+def encoded_and_decoded(text: Column, model: bytes) -> Column:
+    """A struct of the ``ids`` of a text column and the ``text`` decoded from them.
+
+    One worker does both, so its tables are held once.
+    """
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer, parts = _tokenizer(model), []
+        for part in _parts(texts):
+            ids = tokenizer.encode(part.to_pylist())
+            parts.append(pa.StructArray.from_arrays([ids, pa.array(tokenizer.decode(ids), pa.string())], ["ids", "text"]))
+        return pa.concat_arrays(parts)
+
+    return both(text)
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
 
@@ -203,10 +220,10 @@ def read_model(path: str | None = None) -> bytes:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
     model = read_model()
-    docs = tables.load(spark, folder, "documents").select("doc_id", encoded(F.col("text"), model).alias("ids"))
+    docs = tables.load(spark, folder, "documents").select("doc_id", encoded_and_decoded(F.col("text"), model).alias("t"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("t.text", 256).alias("decoded_sha256"),
     )
