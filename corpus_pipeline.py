@@ -14,7 +14,7 @@ from hotjoin.llm.decontamination import find_leaks
 from hotjoin.llm.piece_tokenizer import encoded_and_decoded, read_model
 from hotjoin.llm.quality_rules import quality
 from hotjoin.llm.simhash_dedup import near_duplicates
-from hotjoin.llm.suffix_dedup import remove_repeated_strings, whole_characters
+from hotjoin.llm.suffix_dedup import remove_repeated_strings
 from hotjoin.sources import tables
 
 
@@ -36,8 +36,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the strings of 400 bytes or more that an earlier place holds too."""
     cut = free_name(docs, "cut")
-    found = remove_repeated_strings(docs, keep_first=True, out=cut)
-    text = F.when(F.col(cut).n_removed > 0, whole_characters(F.col(cut).content)).otherwise(F.col("text"))
+    found = remove_repeated_strings(docs, keep_first=True, whole_characters=True, out=cut)
+    text = F.when(F.col(cut).n_removed > 0, F.col(cut).content.cast("string")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotjoin.llm.common import free_name
@@ -29,13 +29,13 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, keep_first: bool = False, out: str = "deduped") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, keep_first: bool = False, whole_characters: bool = False, out: str = "deduped") -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8 and strings never cross texts; they are judged on the input. With
     ``keep_first``, the occurrence with the smallest id and position stays. Adds the struct ``out``:
-    the bytes left, which may end within a character where a cut was made, the numbers of bytes in the
-    input and removed, and the removed spans. A null text counts as empty; a repeated row is a copy
+    the bytes left, the numbers of bytes in the input and removed, and the removed spans. A cut may fall
+    within a character; with ``whole_characters``, what is left of it goes too. A null text counts as empty; a repeated row is a copy
     like any other, but with ``keep_first`` rows equal in id and text both stay; a column that is
     already named ``out`` is replaced; an empty table gives an empty table.
     """
@@ -52,6 +52,8 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                 cuts = [{"begin": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
             bounds = [0, *(x for c in cuts for x in (c["begin"], c["end"])), len(content)]
             left = b"".join(content[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+            if cuts and whole_characters:
+                left = left.decode("utf-8", "ignore").encode()
             rows.append({"content": left, "n_bytes": len(content), "n_removed": len(content) - len(left), "spans": cuts})
         span = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.struct([("content", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(span))]))
@@ -59,16 +61,6 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     return found.withColumn(out, cut(F.col(f"`{text_column}`"), F.col(runs))).drop(runs)
 
 
-def whole_characters(content: Column) -> Column:
-    """The text of UTF-8 bytes, without characters that a cut has left incomplete."""
-
-    @F.arrow_udf("string")
-    def decode(parts: pa.Array) -> pa.Array:
-        return pa.array([None if p is None else p.decode("utf-8", "ignore") for p in parts.to_pylist()], pa.string())
-
-    return decode(content)
-
-
 def string_dedup(spark, folder: str) -> DataFrame:
     """Every document with the bytes and spans cut as repeats and a digest of the bytes left."""
     deduped = remove_repeated_strings(tables.load(spark, folder, "documents").select("doc_id", "text"))
