@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 # Characters with codes 0-32, stripped from both ends of a number field.
 _CONTROL_CHARS = "".join(chr(i) for i in range(33))
 # An optionally signed run of ASCII digits.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal with optional fraction and exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def split_fields(line: Column) -> Column:
     """Split on every comma, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def field(fields: Column, i: int) -> Column:

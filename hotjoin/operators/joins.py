@@ -117,18 +117,12 @@ def shuffle_join(
 
 def filter_hot_keys(df: DataFrame, key: str, hot_keys) -> DataFrame:
     """Rows whose key is on the hot list; null keys never qualify."""
-    hot = K.clean_key_list(hot_keys)
-    if not hot:
-        return df.where(F.lit(False))
-    return df.where(F.col(key).isin(hot))
+    return K.on_list(df, key, K.clean_key_list(hot_keys))
 
 
 def filter_cold_keys(df: DataFrame, key: str, hot_keys) -> DataFrame:
     """Rows whose key is not on the hot list, null keys included."""
-    hot = K.clean_key_list(hot_keys)
-    if not hot:
-        return df
-    return df.where(F.col(key).isNull() | ~F.col(key).isin(hot))
+    return K.off_list(df, key, K.clean_key_list(hot_keys))
 
 
 def filter_cold_rows(left: DataFrame, right: DataFrame, key: str, hot_keys) -> DataFrame:
@@ -136,10 +130,17 @@ def filter_cold_rows(left: DataFrame, right: DataFrame, key: str, hot_keys) -> D
 
     A listed key without any right row counts as cold, and null keys stay.
     The right side is reduced to the distinct hot keys it holds, at most the
-    length of the list, before it is broadcast for the anti-join.
+    length of the list. A short list is broadcast for the anti-join; with a
+    long one, Spark decides by its size.
     """
-    present = filter_hot_keys(right, key, hot_keys).select(key).distinct()
-    return left.join(F.broadcast(present), key, "left_anti")
+    hot = K.clean_key_list(hot_keys)
+    present = K.on_list(right, key, hot).select(key).distinct()
+    return left.join(present if isinstance(hot, DataFrame) else F.broadcast(present), key, "left_anti")
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all values of a row."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def salted_join(
@@ -147,18 +148,13 @@ def salted_join(
 ) -> DataFrame:
     """Inner join that spreads every key over ``salts`` tasks.
 
-    Left rows are dealt round-robin over the salts by their position in
-    their input partition (by a hash of their values on a stream), which is
-    the same when a task is retried; each right row is copied once per salt. Used for hot keys whose right rows are
+    Left rows are dealt over the salts by a hash of their values, which is the
+    same when a task is retried, in whatever order it then sees its rows; each
+    right row is copied once per salt. Used for hot keys whose right rows are
     too large to broadcast.
     """
     salts = max(1, int(salts))
-    if left.isStreaming:
-        # Streams have no row positions; a hash of the row's values is stable too.
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    else:
-        spread = F.monotonically_increasing_id()
-    salted_left = left.withColumn("__salt", F.pmod(spread, F.lit(salts)))
+    salted_left = left.withColumn("__salt", F.pmod(row_hash(left), F.lit(salts)))
     salted_right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     joined = salted_left.join(salted_right.hint("merge"), [key, "__salt"], "inner")
     return joined.drop("__salt")
@@ -221,8 +217,8 @@ def skew_join(
     if not hot:
         return shuffle_join(left, right, key, num_partitions)
     hot_part = hot_broadcast_join(left, right, key, hot, max_broadcast_bytes)
-    cold_left = left.where(~F.col(key).isin(hot))
-    cold_right = right.where(~F.col(key).isin(hot))
+    cold_left = K.off_list(left.where(F.col(key).isNotNull()), key, hot)
+    cold_right = K.off_list(right.where(F.col(key).isNotNull()), key, hot)
     cold_part = shuffle_join(cold_left, cold_right, key, num_partitions)
     return hot_part.unionByName(cold_part)
 
@@ -252,7 +248,7 @@ def salted_skew_join(
     ``salt_plan`` gives, for each key with more than 1/``pieces`` of the left
     rows, how many pieces keep each piece under that target (at most
     ``pieces`` keys qualify, so the plan is small). Left rows of such a key
-    are dealt round-robin over its pieces; its right rows are copied once per
+    are dealt over its pieces by a hash of their values; its right rows are copied once per
     piece; all other keys keep a single piece. The join on (key, piece) then
     gives no task more than about one target's worth of any key, with no
     broadcast at all, which suits hot keys that also have many right rows.
@@ -265,7 +261,7 @@ def salted_skew_join(
     for r in plan:
         pairs += [F.lit(r[key]), F.lit(int(r["splits"]))]
     splits = F.coalesce(F.create_map(*pairs)[F.col(key)], F.lit(1))
-    salted_left = left.withColumn("__piece", F.pmod(F.monotonically_increasing_id(), splits.cast("long")))
+    salted_left = left.withColumn("__piece", F.pmod(row_hash(left), splits.cast("long")))
     salted_right = right.withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), (splits - 1).cast("long"))))
     return salted_left.join(salted_right.hint("merge"), [key, "__piece"], "inner").drop("__piece")
 
@@ -290,21 +286,22 @@ def skew_anti_join(left: DataFrame, right: DataFrame, key: str, hot_keys) -> Dat
 
     For the hot keys no join is needed: the few of them present on the right
     are fetched as a list (at most the list's length), and the left's hot
-    rows are kept or dropped by a literal filter, in place. Only the other
-    left rows take part in the shuffled anti-join, against the right's
-    distinct keys. Null left keys match nothing and are kept.
+    rows are kept or dropped by a literal filter, in place. Null left keys
+    match nothing and are kept in place too. Only the other left rows take
+    part in the shuffled anti-join, against the right's distinct keys.
     """
     hot = K.clean_key_list(hot_keys)
     right_keys = right.where(F.col(key).isNotNull()).select(key).distinct()
+    no_key, left = left.where(F.col(key).isNull()), left.where(F.col(key).isNotNull())
     if not hot:
-        return left.join(right_keys, key, "left_anti")
+        return no_key.unionByName(left.join(right_keys, key, "left_anti"))
     present = [r[key] for r in right_keys.where(F.col(key).isin(hot)).collect()]
     absent = [h for h in hot if h not in present]
     hot_rows = filter_hot_keys(left, key, absent) if absent else left.where(F.lit(False))
     cold_rows = filter_cold_keys(left, key, hot).join(
         right_keys.where(~F.col(key).isin(hot)), key, "left_anti"
     )
-    return hot_rows.unionByName(cold_rows)
+    return no_key.unionByName(hot_rows).unionByName(cold_rows)
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:

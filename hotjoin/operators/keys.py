@@ -4,7 +4,7 @@ Every statistic starts from one grouped count per key. Spark computes it with
 a partial aggregate in each map task before the shuffle, so a key holding a
 third of all rows reaches the reducer as one partial count per map task, not
 as a third of the rows. Anything that has to reach the driver (a hot-key
-list) is bounded by a parameter and checked.
+list) is bounded by a parameter; a longer list stays a table.
 """
 
 from __future__ import annotations
@@ -13,14 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest hot-key list a caller may pass around as literals. A list is turned
-# into an ``IN`` predicate that Spark pushes into the Parquet scan; far longer
-# lists belong in a table and a join.
-MAX_HOT_KEYS = 10_000
-
-
-class TooManyHotKeys(ValueError):
-    """Raised when a hot-key list would not stay small."""
+# Hot keys up to this number become an ``IN`` predicate that Spark pushes into
+# the Parquet scan. A longer list stays a table and is joined.
+LITERAL_KEYS = 1_000
 
 
 def key_counts(df: DataFrame, key: str = "cust_id", name: str = "count") -> DataFrame:
@@ -54,7 +49,6 @@ def busiest_keys(df: DataFrame, key: str = "cust_id", k: int = 3) -> list:
 
     Only ``k`` values reach the driver.
     """
-    _check_list_size(k)
     counts = row_counts(df, key, "rows")
     rows = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(k).collect()
     return [r[key] for r in rows]
@@ -73,7 +67,6 @@ def hot_key_candidates(
     busiest keys, which is all a join needs, since its hot list only
     affects speed.
     """
-    _check_list_size(k)
     if k == 0:
         return []
     wanted = max(4 * k, 32)
@@ -88,25 +81,37 @@ def hot_key_candidates(
     return [r[key] for r in rows]
 
 
-def clean_key_list(keys) -> list:
+def clean_key_list(keys) -> list | DataFrame:
     """Drop nulls and repeats from a hot-key list, keeping first-seen order.
 
     A null in an ``IN`` list would make ``NOT IN`` reject every row, so it
-    must never reach a predicate.
+    must never reach a predicate. A one-column table of keys stays a table.
     """
-    seen = []
-    for k in keys:
-        if k is not None and k not in seen:
-            seen.append(k)
-    _check_list_size(len(seen))
-    return seen
+    if isinstance(keys, DataFrame):
+        return keys.where(F.col(keys.columns[0]).isNotNull()).distinct()
+    return list(dict.fromkeys(k for k in keys if k is not None))
+
+
+def on_list(df: DataFrame, key: str, hot: list | DataFrame) -> DataFrame:
+    """Rows whose key is on a clean list."""
+    if isinstance(hot, DataFrame):
+        return df.join(hot.toDF(key), key, "left_semi")
+    return df.where(F.col(key).isin(hot)) if hot else df.where(F.lit(False))
 
 
-def _check_list_size(n: int) -> None:
-    if n > MAX_HOT_KEYS:
-        raise TooManyHotKeys(
-            f"{n} hot keys requested; at most {MAX_HOT_KEYS} are kept as literals"
-        )
+def off_list(df: DataFrame, key: str, hot: list | DataFrame) -> DataFrame:
+    """Rows whose key is not on a clean list, null keys included."""
+    if isinstance(hot, DataFrame):
+        return df.join(hot.toDF(key), key, "left_anti")
+    return df.where(F.col(key).isNull() | ~F.col(key).isin(hot)) if hot else df
+
+
+def with_branch(df: DataFrame, key: str, hot: list | DataFrame) -> DataFrame:
+    """Add ``branch``: hot if the key is on a clean list, else cold."""
+    if isinstance(hot, DataFrame):
+        df = df.join(hot.select(F.col(hot.columns[0]).alias(key), F.lit("hot").alias("branch")), key, "left")
+        return df.withColumn("branch", F.coalesce("branch", F.lit("cold")))
+    return df.withColumn("branch", F.when(F.col(key).isin(hot), "hot").otherwise("cold") if hot else F.lit("cold"))
 
 
 def hint_table(hints: DataFrame) -> DataFrame:
@@ -122,24 +127,15 @@ def hint_table(hints: DataFrame) -> DataFrame:
     )
 
 
-def hinted_keys(hints: DataFrame, table_name: str) -> list:
-    """The distinct non-null hinted keys of one table, as a sorted list.
+def hinted_keys(hints: DataFrame, table_name: str) -> list | DataFrame:
+    """The distinct non-null hinted keys of one table.
 
-    The hint table is hand-kept and small; the list size is checked before
-    it is used as literals.
+    A sorted list if there are at most ``LITERAL_KEYS``, else a table of them.
     """
-    wanted = hints.where((F.col("table_name") == F.lit(table_name)) & F.col("key_value").isNotNull()).select(
-        "key_value"
-    )
-    # A hint table is hand-kept: read its few rows in one pass and drop
-    # repeats here. Only if it is unexpectedly long is a distinct query run.
-    cap = 16 * MAX_HOT_KEYS
-    rows = wanted.limit(cap + 1).collect()
-    if len(rows) > cap:
-        rows = wanted.distinct().limit(MAX_HOT_KEYS + 1).collect()
-    keys = sorted({r["key_value"] for r in rows})
-    _check_list_size(len(keys))
-    return keys
+    wanted = hints.where((F.col("table_name") == F.lit(table_name)) & F.col("key_value").isNotNull())
+    wanted = wanted.select("key_value").distinct()
+    rows = wanted.limit(LITERAL_KEYS + 1).collect()
+    return wanted if len(rows) > LITERAL_KEYS else sorted(r["key_value"] for r in rows)
 
 
 def hot_keys_by_share(df: DataFrame, key: str = "cust_id", theta: float = 0.01) -> DataFrame:
@@ -300,31 +296,3 @@ def top_keys_per_group(
         .where(F.col("rank") <= k)
         .select(group_name, "rank", key, "count")
     )
-
-
-def shuffle_partition_load(df: DataFrame, key: str, partitions: int, hot_keys=()) -> DataFrame:
-    """Rows each shuffle partition receives when ``df`` is hash-partitioned on ``key``.
-
-    Spark's hash partitioning sends a row to ``pmod(hash(key), partitions)``;
-    the same expression over per-key counts gives each partition's load
-    without moving any row. ``rows`` is the plain load and ``cold_rows`` the
-    load once the hot keys are taken out (as the hybrid join does), so the
-    straggler a plain join would have, and what the split leaves, can be read
-    off before running either join. Null keys are left out (they join
-    nothing). Every partition appears, empty ones with zeros.
-    """
-    if partitions < 1:
-        raise ValueError("partitions must be >= 1")
-    hot = clean_key_list(hot_keys)
-    counts = row_counts(df, key, "rows")
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    loads = counts.groupBy(F.pmod(F.hash(F.col(key)), F.lit(partitions)).cast("int").alias("partition")).agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.when(is_hot, F.lit(0)).otherwise(F.col("rows"))).alias("cold_rows"),
-    )
-    every = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition"))
-    return every.join(loads, "partition", "left").select(
-        "partition",
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("cold_rows", F.lit(0)).cast("long").alias("cold_rows"),
-    )

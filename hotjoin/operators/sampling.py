@@ -10,19 +10,22 @@ from pyspark.sql.window import Window
 def capped_sample(df: DataFrame, key: str, m: int, seed: int = 7) -> DataFrame:
     """At most ``m`` rows per key, each row of a larger group equally likely.
 
-    Every row draws a random priority (seeded, so reruns on the same input
-    pick the same rows) and each key keeps its ``m`` smallest. Spark plans
-    the ``row_number <= m`` filter with a partial window group limit before
-    the shuffle: each map task forwards at most ``m`` rows per key, so a hot
-    key reaches its reducer as m rows per map task, never as all its rows.
-    Groups of at most ``m`` rows are kept whole. The null key is one group.
+    A row's priority is a hash of the seed, its values and, among exact copies,
+    its number, so the same seed picks the same rows however the table is
+    stored. Each key keeps its ``m`` smallest. Spark plans the
+    ``row_number <= m`` filter with a partial window group limit before the
+    shuffle: each map task forwards at most ``m`` rows per key, so a hot key
+    reaches its reducer as m rows per map task, never as all its rows. Groups
+    of at most ``m`` rows are kept whole. The null key is one group.
     """
     if m < 0:
         raise ValueError("m must be >= 0")
     cols = df.columns
-    w = Window.partitionBy(key).orderBy("__priority")
+    w = Window.partitionBy(key).orderBy("__priority", "__copy")
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
     return (
-        df.withColumn("__priority", F.rand(seed))
+        copies.select(*[f"`{c}`" for c in cols], F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__copy"))
+        .withColumn("__priority", F.xxhash64(F.lit(seed), "__copy", *[F.col(f"`{c}`") for c in cols]))
         .withColumn("__rn", F.row_number().over(w))
         .where(F.col("__rn") <= m)
         .select(*cols)
@@ -54,55 +57,7 @@ def partition_offsets(tagged: DataFrame, pid: str = "__pid") -> DataFrame:
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Exactly the rows of ``df`` spread over ``n`` partitions of equal size.
-
-    Each row gets its global position from its partition's offset plus its
-    index within the partition, and row ``i`` goes to partition ``i mod n``,
-    so partition sizes differ by at most one whatever the keys. The offsets
-    come from a small job over per-partition row counts and are joined back
-    by broadcast. Because Spark's hash partitioner takes a hash of the
-    column, the target partition is carried as a value known to hash to it.
-    """
+    """Exactly the rows of ``df`` dealt evenly over ``n`` partitions, whatever their keys."""
     if n < 1:
         raise ValueError("n must be >= 1")
-    spark = df.sparkSession
-    cols = df.columns
-    tagged = df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    placed = tagged.join(F.broadcast(partition_offsets(tagged)), "__pid")
-    target = F.pmod(F.col("__offset") + F.col("__idx"), F.lit(n)).cast("int")
-    carriers = _hash_carriers(spark, n)
-    carrier_col = F.element_at(F.array(*[F.lit(v).cast("long") for v in carriers]), target + 1)
-    return placed.repartition(n, carrier_col.alias("__carrier")).select(*cols)
-
-
-_CARRIERS: dict[int, list[int]] = {}
-
-
-def _hash_carriers(spark, n: int) -> list[int]:
-    """For each partition p of n, an integer whose hash partitioning gives p.
-
-    Found by hashing a small range of integers with Spark's own partition
-    hash; the search range grows until every partition has a carrier. The
-    answer depends only on n, so it is kept for later calls.
-    """
-    if n in _CARRIERS:
-        return _CARRIERS[n]
-    found: dict[int, int] = {}
-    span = max(4 * n, 64)
-    start = 0
-    while len(found) < n:
-        rows = (
-            spark.range(start, start + span)
-            .select(F.col("id"), F.pmod(F.hash(F.col("id")), F.lit(n)).alias("p"))
-            .groupBy("p")
-            .agg(F.min("id").alias("id"))
-            .collect()
-        )
-        for r in rows:
-            found.setdefault(r["p"], r["id"])
-        start += span
-        span *= 2
-    _CARRIERS[n] = [found[p] for p in range(n)]
-    return _CARRIERS[n]
+    return df.repartition(n)

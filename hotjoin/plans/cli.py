@@ -59,8 +59,6 @@ def main(argv=None, spark: SparkSession | None = None) -> dict:
     if args.job in ("plain-join", "hybrid-join"):
         tx = L.read_numbered_lines(spark, args.transactions)
         cu = L.read_numbered_lines(spark, args.customers)
-        if args.partitions:
-            tx, cu = tx.repartition(args.partitions), cu.repartition(args.partitions)
         if args.job == "plain-join":
             hot = None
         elif args.hot_keys:
@@ -68,7 +66,7 @@ def main(argv=None, spark: SparkSession | None = None) -> dict:
         else:
             hot = "auto"
         rejects = args.output.rstrip("/") + "_rejects"
-        result = feed_jobs.run_feed_join(tx, cu, args.output, rejects, hot, k=getattr(args, "top", 3))
+        result = feed_jobs.run_feed_join(tx, cu, args.output, rejects, hot, k=getattr(args, "top", 3), num_partitions=args.partitions)
         summary = {"job": args.job, "output": result.output, "hot_keys": list(result.hot_keys)}
     elif args.job == "hot-keys":
         untyped = L.read_untyped_csv(spark, args.transactions)

@@ -254,7 +254,7 @@ def write_join_text(spark: SparkSession, folder: str) -> DataFrame:
 class FeedJoinResult:
     output: str
     rejects: str
-    hot_keys: tuple
+    hot_keys: tuple | DataFrame
 
 
 def run_feed_join(
@@ -264,6 +264,7 @@ def run_feed_join(
     rejects: str,
     hot_keys=None,
     k: int = 3,
+    num_partitions: int | None = None,
 ) -> FeedJoinResult:
     """The whole export-to-text join job.
 
@@ -274,8 +275,10 @@ def run_feed_join(
     the join then read those typed columns instead of parsing the text again.
     Rejected lines of both exports go to ``rejects`` with their file, line
     number and reason; the tuple lines replace whatever is at ``output``.
+    ``num_partitions`` sets how many partitions the shuffled join has.
     """
     spark = purchase_lines.sparkSession
+    sinks.check_apart(spark, output, rejects)
     for target in (output, rejects):
         sinks.check_target(purchase_lines, target)
         sinks.check_target(shopper_lines, target)
@@ -298,11 +301,11 @@ def run_feed_join(
         hot = []
     else:
         hot = K.clean_key_list(hot_keys)
-    joined = J.skew_join(p, s, KEY, hot) if hot else J.shuffle_join(p, s, KEY)
+    joined = J.skew_join(p, s, KEY, hot, num_partitions)
     sinks.replace_output(bad, rejects)
     sinks.write_text(tuple_lines(joined), output)
     sinks.remove_own_folder(spark, staging)
-    return FeedJoinResult(output, rejects, tuple(hot))
+    return FeedJoinResult(output, rejects, tuple(hot) if isinstance(hot, list) else hot)
 
 
 def _feed_join_query(spark: SparkSession, folder: str, hot_keys) -> DataFrame:

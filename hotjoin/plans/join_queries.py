@@ -30,7 +30,7 @@ def _inputs(spark: SparkSession, folder: str):
     return tables.purchases(spark, folder), tables.shoppers(spark, folder)
 
 
-def purchase_hot_keys(spark: SparkSession, folder: str) -> list:
+def purchase_hot_keys(spark: SparkSession, folder: str) -> list | DataFrame:
     return K.hinted_keys(tables.skew_hints(spark, folder), "purchases")
 
 
@@ -224,15 +224,13 @@ def split_counts(left: DataFrame, right: DataFrame, key: str, hot_keys) -> DataF
     """
     hot = K.clean_key_list(hot_keys)
     spark = left.sparkSession
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    branch = F.when(is_hot, F.lit("hot")).otherwise(F.lit("cold"))
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("l"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("r"))
-    pairs = lc.join(rc, key, "inner").select(branch.alias("branch"), (F.col("l") * F.col("r")).alias("j"))
+    lc = K.with_branch(left.groupBy(key).agg(F.count(F.lit(1)).alias("l")), key, hot)
+    rc = K.with_branch(right.groupBy(key).agg(F.count(F.lit(1)).alias("r")), key, hot)
+    pairs = lc.join(rc.drop("branch"), key, "inner").select("branch", (F.col("l") * F.col("r")).alias("j"))
     zero = F.lit(0).cast("long")
     parts = [
-        lc.select(branch.alias("branch"), F.col("l").alias("p"), zero.alias("s"), zero.alias("j")),
-        rc.select(branch.alias("branch"), zero.alias("p"), F.col("r").alias("s"), zero.alias("j")),
+        lc.select("branch", F.col("l").alias("p"), zero.alias("s"), zero.alias("j")),
+        rc.select("branch", zero.alias("p"), F.col("r").alias("s"), zero.alias("j")),
         pairs.select("branch", zero.alias("p"), zero.alias("s"), "j"),
         spark.range(1).select(
             F.explode(F.array(F.lit("hot"), F.lit("cold"))).alias("branch"),

@@ -210,7 +210,7 @@ FROM k LEFT JOIN r USING (cust_id)
 """
 
 
-def hint_check(df: DataFrame, hinted: list, key: str = KEY, top: int = 3) -> DataFrame:
+def hint_check(df: DataFrame, hinted: list | DataFrame, key: str = KEY, top: int = 3) -> DataFrame:
     """Compare a hint list with the busiest keys of ``df``.
 
     The rank of a hinted key outside the top is computed without a global
@@ -219,6 +219,8 @@ def hint_check(df: DataFrame, hinted: list, key: str = KEY, top: int = 3) -> Dat
     """
     spark = df.sparkSession
     hinted = K.clean_key_list(hinted)
+    if isinstance(hinted, DataFrame):
+        hinted = [r[0] for r in hinted.collect()]  # the report has a row for each
     counts = K.row_counts(df, key, "rows")
     total = df.count()
     top_rows = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(top).collect()
@@ -230,14 +232,15 @@ def hint_check(df: DataFrame, hinted: list, key: str = KEY, top: int = 3) -> Dat
             r[key]: r["rows"] for r in counts.where(F.col(key).isin(pending)).collect()
         }
         present = [h for h in pending if h in hinted_counts]
-        if present:
+        for at in range(0, len(present), 200):  # ranks that one aggregate finds
+            part = present[at : at + 200]
             aggs = []
-            for i, h in enumerate(present):
+            for i, h in enumerate(part):
                 c = hinted_counts[h]
                 before = (F.col("rows") > F.lit(c)) | ((F.col("rows") == F.lit(c)) & (F.col(key) < F.lit(h)))
                 aggs.append(F.count(F.when(before, 1)).alias(f"b{i}"))
             ranks = counts.agg(*aggs).first()
-            for i, h in enumerate(present):
+            for i, h in enumerate(part):
                 stats[h] = (hinted_counts[h], ranks[f"b{i}"] + 1)
     out = []
     for k_ in sorted(set(hinted) | set(top_keys)):
@@ -388,10 +391,3 @@ SELECT cust_id, cnt AS count, bucket FROM g WHERE pos > 0
 def balanced_key_assignment(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Purchase keys spread over 16 buckets by the greedy largest-first rule."""
     return B.greedy_buckets(tables.purchases(spark, folder), KEY, b=buckets)
-
-
-def shuffle_partition_load(spark: SparkSession, folder: str, partitions: int = 200) -> DataFrame:
-    """Purchase rows per shuffle partition of a plain join on cust_id, with and without the hinted hot keys."""
-    p = tables.purchases(spark, folder)
-    hinted = K.hinted_keys(tables.skew_hints(spark, folder), "purchases")
-    return K.shuffle_partition_load(p, KEY, partitions, hinted)

@@ -11,7 +11,6 @@ still reading.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,24 +27,34 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, fs.makeQualified(p)
 
 
-def _split_uri(uri: str) -> tuple[str, str, str]:
-    parts = urlsplit(uri)
-    return parts.scheme or "file", parts.netloc, parts.path.rstrip("/") or "/"
+def _split_uri(uri) -> tuple[str, str, str]:
+    """Scheme, authority and decoded path of a Java URI."""
+    return uri.getScheme() or "file", uri.getAuthority() or "", uri.getPath().rstrip("/") or "/"
+
+
+def _holds(outer: tuple[str, str, str], inner: tuple[str, str, str]) -> bool:
+    return outer[:2] == inner[:2] and (inner[2] == outer[2] or inner[2].startswith(outer[2].rstrip("/") + "/"))
+
+
+def check_apart(spark: SparkSession, one: str, other: str) -> None:
+    """Refuse two targets of which one holds the other."""
+    a, b = (_split_uri(_fs(spark, p)[2].toUri()) for p in (one, other))
+    if _holds(a, b) or _holds(b, a):
+        raise UnsafeTarget(f"{one} and {other} are targets of one job, and one holds the other")
 
 
 def check_target(df: DataFrame, path: str) -> None:
     """Refuse a target that is a plain file or that holds an input of ``df``."""
     spark = df.sparkSession
-    _, fs, target = _fs(spark, path)
+    jvm, fs, target = _fs(spark, path)
     if fs.exists(target) and fs.isFile(target):
         raise UnsafeTarget(f"{path} is a file, not a folder")
-    t_scheme, t_host, t_path = _split_uri(target.toString())
+    place = _split_uri(target.toUri())
     # Input files come back fully qualified; compare scheme, authority and path
-    # so that "file:/a" and "file:///a" are the same place.
+    # so that "file:/a" and "file:///a" are the same place. They are encoded, as
+    # in "my%20data", so the decoded paths count.
     for f in df.inputFiles():
-        scheme, host, fpath = _split_uri(f)
-        same_fs = scheme == t_scheme and host == t_host
-        if same_fs and (fpath == t_path or fpath.startswith(t_path + "/")):
+        if _holds(place, _split_uri(jvm.java.net.URI(f))):
             raise UnsafeTarget(f"{path} holds {f}, an input of the result being written")
 
 

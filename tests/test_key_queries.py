@@ -105,41 +105,6 @@ def test_balanced_assignment_random_inputs(spark):
         assert got == brute_force_greedy(counts, b), trial
 
 
-@pytest.mark.parametrize("folder_fixture", ["sf001", "odd_dir"])
-def test_shuffle_partition_load_matches_brute_force(spark, request, folder_fixture):
-    from pyspark.sql import functions as F
-
-    from hotjoin.sources import tables
-
-    folder = request.getfixturevalue(folder_fixture)
-    got = {r.partition: (r.rows, r.cold_rows) for r in Q.shuffle_partition_load(spark, folder).collect()}
-    assert sorted(got) == list(range(200))
-    p = tables.purchases(spark, folder).where(F.col("cust_id").isNotNull())
-    hot = Q.K.hinted_keys(tables.skew_hints(spark, folder), "purchases")
-    part = F.pmod(F.hash("cust_id"), F.lit(200))
-    plain = {r.p: r["count"] for r in p.groupBy(part.alias("p")).count().collect()}
-    cold = {r.p: r["count"] for r in p.where(~F.col("cust_id").isin(hot)).groupBy(part.alias("p")).count().collect()}
-    for i in range(200):
-        assert got[i] == (plain.get(i, 0), cold.get(i, 0))
-    # The partition holding the busiest key is far above the mean; without the hot keys it is not.
-    rows = [v[0] for v in got.values()]
-    colds = [v[1] for v in got.values()]
-    assert max(rows) > 5 * (sum(rows) / 200)
-    assert max(colds) < max(rows) / 2
-
-
-def test_shuffle_partitions_match_spark_exchange(spark):
-    from pyspark.sql import functions as F
-
-    from hotjoin.operators import keys as K
-
-    # Made-up keys: check the computed load against a real hash repartition.
-    df = spark.range(5000).select((F.col("id") % 37).alias("k"))
-    load = {r.partition: r.rows for r in K.shuffle_partition_load(df, "k", 7).collect()}
-    actual = df.repartition(7, "k").groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert {r.p: r["count"] for r in actual} == {p: n for p, n in load.items() if n}
-
-
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd_dir"])
 def test_sketch_candidates_equal_exact_top_keys_on_skewed_data(spark, request, folder_fixture):
     from hotjoin.operators import keys as K

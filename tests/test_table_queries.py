@@ -140,10 +140,23 @@ def test_rebalance_small_n(spark):
     df = spark.range(0, 1000, numPartitions=7).select(F.lit(1).alias("k"), "id")
     out = S.rebalance(df, 3)
     sizes = sorted(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect())
-    assert sizes == [333, 333, 334]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 7  # one row for each input partition
     assert sorted(r.id for r in out.collect()) == list(range(1000))
 
 
+def test_rebalance_keeps_the_rows_of_a_join(spark, sf001):
+    from hotjoin.plans import join_queries
+
+    joined = join_queries.shuffle_join(spark, sf001)
+    assert S.rebalance(joined, 8).count() == joined.count()
+
+
+def test_capped_sample_doesn_t_depend_on_partitions(spark):
+    df = spark.range(3000).select((F.col("id") % 3).alias("k"), F.floor(F.col("id") / 6).alias("v"))
+    picked = [sorted(map(tuple, S.capped_sample(d, "k", 50).collect())) for d in (df, df.repartition(11))]
+    assert picked[0] == picked[1] and len(picked[0]) == 150
+
+
 @pytest.mark.parametrize("fx", FOLDERS)
 def test_nest_by_key(spark, request, fx):
     folder = request.getfixturevalue(fx)
