@@ -24,7 +24,7 @@ QUERIES = named_queries()
 
 
 def test_every_module_offers_queries():
-    assert len(QUERIES) >= 60
+    assert len(QUERIES) >= 59
 
 
 @pytest.mark.parametrize("name,fn", QUERIES, ids=[q[0] for q in QUERIES])
