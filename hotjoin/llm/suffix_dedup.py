@@ -34,10 +34,12 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
 
     Texts are taken as UTF-8 and strings never cross texts; they are judged on the input. With
     ``keep_first``, the occurrence with the smallest id and position stays. Adds the struct ``out``:
-    the bytes left, the numbers of bytes in the input and removed, and the removed spans. A cut may fall
-    within a character; with ``whole_characters``, what is left of it goes too. A null text counts as empty; a repeated row is a copy
-    like any other, but with ``keep_first`` rows equal in id and text both stay; a column that is
-    already named ``out`` is replaced; an empty table gives an empty table.
+    the bytes left, the numbers of bytes in the input and removed, and the removed spans. A cut may
+    fall within a character; with ``whole_characters``, what is left of it goes too.
+
+    A null text counts as empty; a repeated row is a copy like any other, but with ``keep_first`` rows
+    equal in id and text both stay; a column that is already named ``out`` is replaced; an empty table
+    gives an empty table.
     """
     runs = free_name(docs, "runs", out)
     found = with_repeats(docs, id_column, text_column, Passages(_bytes, length, max(1, round(GRAM_SHARE * length)), keep_first), runs)
