@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hotjoin.functions import formatting as FMT
 from hotjoin.functions import parsing as P
@@ -265,8 +266,9 @@ def run_feed_join(
     hot_keys=None,
     k: int = 3,
     num_partitions: int | None = None,
+    as_text: bool = True,
 ) -> FeedJoinResult:
-    """The whole export-to-text join job.
+    """The whole export join job.
 
     ``purchase_lines`` and ``shopper_lines`` carry file_name, line_no and
     line. Both targets are checked against the inputs before anything is
@@ -274,8 +276,10 @@ def run_feed_join(
     checkpoint folder; the hot-key search, the size check, the quarantine and
     the join then read those typed columns instead of parsing the text again.
     Rejected lines of both exports go to ``rejects`` with their file, line
-    number and reason; the tuple lines replace whatever is at ``output``.
-    ``num_partitions`` sets how many partitions the shuffled join has.
+    number and reason; the joined rows replace whatever is at ``output``, as
+    tuple lines or, without ``as_text``, as a typed Parquet table.
+    ``num_partitions`` sets how many partitions the shuffled join has and how
+    many files are written at most.
     """
     spark = purchase_lines.sparkSession
     sinks.check_apart(spark, output, rejects)
@@ -303,7 +307,12 @@ def run_feed_join(
         hot = K.clean_key_list(hot_keys)
     joined = J.skew_join(p, s, KEY, hot, num_partitions)
     sinks.replace_output(bad, rejects)
-    sinks.write_text(tuple_lines(joined), output)
+    if num_partitions:
+        joined = joined.coalesce(num_partitions)
+    if as_text:
+        sinks.write_text(tuple_lines(joined), output)
+    else:
+        sinks.replace_output(joined, output)
     sinks.remove_own_folder(spark, staging)
     return FeedJoinResult(output, rejects, tuple(hot) if isinstance(hot, list) else hot)
 
@@ -322,6 +331,21 @@ def plain_feed_join(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_join_query(spark, folder, None)
 
 
+JOIN_TEXT_TO_PARQUET_SQL = (
+    f"SELECT * FROM ({SCAN_PURCHASE_LINES_SQL}) p JOIN ({SCAN_SHOPPER_LINES_SQL}) s USING (cust_id)"
+)
+
+
+def join_text_to_parquet(spark: SparkSession, folder: str, num_partitions: int | None = None) -> DataFrame:
+    """Whole join job on the busiest keys that writes a typed Parquet table for SQL."""
+    out = work_dir(spark, "feed-join-table")
+    purchases, shoppers = tables.purchase_feed(spark, folder), tables.shopper_feed(spark, folder)
+    rejects = work_dir(spark, "feed-join-rejects")
+    run_feed_join(purchases, shoppers, out, rejects, "auto", num_partitions=num_partitions, as_text=False)
+    fields = tables.TRANSACTION_SCHEMA.fields + tables.CUSTOMER_SCHEMA.fields[1:]
+    return spark.read.schema(T.StructType(fields)).parquet(out)
+
+
 def hybrid_feed_join(spark: SparkSession, folder: str) -> DataFrame:
     """Whole hybrid job on the hot keys hinted for the purchase export."""
     hot = K.hinted_keys(tables.skew_hints(spark, folder), "purchase_feed")

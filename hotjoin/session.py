@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,3 +43,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root}/hotjoin/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_table(spark: SparkSession, name: str) -> str:
+    """Return a new, unused name for a stored table whose files lie under the checkpoint root."""
+    root = checkpoint_root(spark)
+    place = f"{root}/hotjoin/tables".replace("'", "\\'")
+    database = "hotjoin_" + hashlib.sha256(place.encode()).hexdigest()[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{place}'")
+    return f"{database}.{name}_{uuid.uuid4().hex[:12]}"

@@ -1,29 +1,32 @@
 """Loading landed export files into typed tables, each file exactly once.
 
-A loaded table is a folder with three parts:
+A loaded table is a folder with two parts:
 
-* ``rows/``: the accepted rows, Parquet, one ``load_id=...`` partition per run;
-* ``quarantine/``: the rejected lines with their reason, partitioned alike;
+* ``lines/``: every parsed line, Parquet, one ``load_id=...`` partition per
+  run, with the accepted rows and the rejected lines in separate folders;
 * ``_loads/``: the manifest, one row per (load_id, file_name), written last.
 
-A run first anti-joins the incoming lines with the manifest, so files that
-were already loaded add nothing. It writes rows and quarantine under a new
-load id and commits by appending that id's files to the manifest. Readers
-only see committed load ids, so a run that stops half-way leaves nothing
-visible, and the next run loads the same files again under a new id.
+A run first compares the incoming file names with the manifest, so files that
+were already loaded add nothing. It parses the lines of the other files once,
+writes them under a new load id and commits by appending that id's files to the
+manifest. Readers only see committed load ids, so a run that stops half-way
+leaves nothing visible, and the next run loads the same files again under a new
+id.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotjoin.functions import parsing as P
-from hotjoin.operators.joins import broadcast_limit, measure
+from hotjoin.operators.joins import broadcast_limit, measure, salted_join
+from hotjoin.session import checkpoint_root
 from hotjoin.sources import lines as L
 
 MANIFEST_SCHEMA = T.StructType(
@@ -50,24 +53,35 @@ def manifest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
-def _committed(spark: SparkSession, table: str, part: str, schema: T.StructType) -> DataFrame:
-    path = f"{table}/{part}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    with_id = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
-    data = spark.read.schema(with_id).parquet(path)
+def committed(spark: SparkSession, table: str, data: DataFrame) -> DataFrame:
+    """The rows of ``data`` whose load is in the manifest of ``table``, without their load_id."""
     loads = manifest(spark, table).select("load_id").distinct()
     return data.join(loads, "load_id", "left_semi").drop("load_id")
 
 
+def _lines(spark: SparkSession, table: str, schema: T.StructType, accepted: bool) -> DataFrame:
+    """Accepted or rejected lines of all loads, committed or not, with their load_id."""
+    full = T.StructType(
+        schema.fields + [T.StructField("load_id", T.StringType()), T.StructField("accepted", T.BooleanType())]
+    )
+    path = f"{table}/lines"
+    data = spark.read.schema(full).parquet(path) if _exists(spark, path) else spark.createDataFrame([], full)
+    return data.where(F.col("accepted") == F.lit(accepted)).drop("accepted")
+
+
 def loaded_rows(spark: SparkSession, table: str, layout=P.PURCHASE_LINE) -> DataFrame:
     """The typed rows of all committed loads."""
-    return _committed(spark, table, "rows", _row_schema(layout))
+    return committed(spark, table, _lines(spark, table, _row_schema(layout), True))
+
+
+def staged_rows(spark: SparkSession, table: str, load_id: str, layout=P.PURCHASE_LINE) -> DataFrame:
+    """The typed rows of one load, which need not be committed yet."""
+    return _lines(spark, table, _row_schema(layout), True).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def quarantined(spark: SparkSession, table: str) -> DataFrame:
     """The rejected lines of all committed loads."""
-    return _committed(spark, table, "quarantine", _reject_schema())
+    return committed(spark, table, _lines(spark, table, _reject_schema(), False))
 
 
 def _type(kind: str) -> T.DataType:
@@ -91,30 +105,59 @@ def _reject_schema() -> T.StructType:
     )
 
 
-def load_feed(lines: DataFrame, table: str, layout=P.PURCHASE_LINE) -> str | None:
-    """Load the not-yet-loaded files of ``lines`` into ``table``.
+@dataclass(frozen=True)
+class Load:
+    """A load that is written but not yet committed: its id and the names of its files."""
+
+    load_id: str
+    files: DataFrame
+
 
-    ``lines`` has file_name, line_no and line. Returns the new load id, or
-    None when every file was already loaded.
+def stage_load(lines: DataFrame, table: str, layout=P.PURCHASE_LINE) -> Load | None:
+    """Parse the not-yet-loaded files of ``lines`` and write them to ``table``, uncommitted.
+
+    ``lines`` has file_name (never null), line_no and line. Returns None when
+    every file was already loaded.
     """
     spark = lines.sparkSession
+    checkpoint_root(spark)
     done = manifest(spark, table).select("file_name").distinct()
-    # The manifest holds file names, not rows: broadcast it when it is
-    # measured small, so a file holding a third of all lines is never
-    # gathered into one task by the anti-join.
-    if measure(done).bytes <= broadcast_limit(spark):
-        done = F.broadcast(done)
-    fresh = lines.join(done, "file_name", "left_anti")
-    if fresh.limit(1).count() == 0:
+    names = lines.select("file_name").distinct().join(done, "file_name", "left_anti").checkpoint()
+    size = measure(names)
+    if size.rows == 0:
         return None
+    # One file may hold a third of all lines: they stay where they are if the
+    # names can be broadcast, and are spread over several tasks if not.
+    if size.bytes <= broadcast_limit(spark):
+        fresh = lines.join(F.broadcast(names), "file_name", "left_semi")
+    else:
+        fresh = salted_join(lines, names, "file_name", int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    parsed = L.parse_lines(fresh, layout).withColumn("load_id", F.lit(load_id))
-    good = L.accepted(parsed, layout, keep=("file_name", "line_no", "load_id"))
-    bad = L.rejected(parsed, keep=("file_name", "line_no")).withColumn("load_id", F.lit(load_id))
-    good.write.mode("append").partitionBy("load_id").parquet(f"{table}/rows")
-    bad.write.mode("append").partitionBy("load_id").parquet(f"{table}/quarantine")
-    entries = fresh.select("file_name").distinct().select(
-        F.lit(load_id).alias("load_id"), "file_name", F.current_timestamp().alias("loaded_at")
+    fine = F.col("reason").isNull()
+    parsed = (
+        L.parse_lines(fresh, layout)
+        .withColumn("load_id", F.lit(load_id))
+        .withColumn("accepted", fine)
+        .withColumn("line", F.when(~fine, F.col("line")))
     )
-    entries.write.mode("append").parquet(f"{table}/_loads")
-    return load_id
+    parsed.write.mode("append").partitionBy("load_id", "accepted").parquet(f"{table}/lines")
+    return Load(load_id, names)
+
+
+def commit_load(load: Load, table: str) -> None:
+    """Make a staged load visible, and its files count as loaded."""
+    load.files.select(
+        F.lit(load.load_id).alias("load_id"), "file_name", F.current_timestamp().alias("loaded_at")
+    ).write.mode("append").parquet(f"{table}/_loads")
+
+
+def load_feed(lines: DataFrame, table: str, layout=P.PURCHASE_LINE) -> str | None:
+    """Load the not-yet-loaded files of ``lines`` into ``table``.
+
+    Returns the new load id, or None when every file was already loaded.
+    """
+    load = stage_load(lines, table, layout)
+    if load is None:
+        return None
+    commit_load(load, table)
+    return load.load_id

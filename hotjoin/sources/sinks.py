@@ -100,6 +100,16 @@ def replace_output(
     return target.toString()
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Store ``df`` as ``table``, divided into ``buckets`` by ``key``, in place of an earlier table.
+
+    The catalog records the buckets, so joins and aggregates on the key read the
+    table without a shuffle. The ``rebalance`` hint brings the rows of a bucket
+    into few files, and lets Spark split a key that is too large for one task.
+    """
+    df.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite").saveAsTable(table)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the calling job created itself in this run."""
     _, fs, target = _fs(spark, path)
