@@ -2,9 +2,9 @@ import inspect
 
 import pytest
 
-from hotjoin.plans import feed_jobs, join_queries, key_queries, table_queries
+from hotjoin.plans import feed_jobs, join_queries, key_queries, record_jobs, table_queries
 
-MODULES = [join_queries, key_queries, table_queries, feed_jobs]
+MODULES = [join_queries, key_queries, table_queries, feed_jobs, record_jobs]
 
 
 def named_queries():
