@@ -37,7 +37,8 @@ def test_batch_table_replay_is_read_once(spark, scratch):
     table.write(df.where("x = 1"), 1)
     assert sorted(r.x for r in table.read(spark).collect()) == [0, 1, 1, 2]
     assert table.latest_batch(spark) == 1
-    assert table.latest_batch(spark, before=1) == 0
+    assert sorted(r.x for r in table.read_batch(spark, 0).collect()) == [0, 1, 2]
+    assert table.read_batch(spark, 7).isEmpty()
 
 
 def test_key_counts_and_top_keys_resume(spark, scratch):
@@ -56,6 +57,33 @@ def test_key_counts_and_top_keys_resume(spark, scratch):
     assert sorted((r.cust_id, r["count"]) for r in SJ.read_top_keys(spark, top).collect()) == [(1, 2), (2, 3)]
 
 
+def test_key_counts_stay_right_when_compacted(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "counts", "ck"))
+    os.makedirs(landing)
+    for i in range(5):
+        land(spark, landing, f"f{i}", [purchase(1, 2 * i), purchase(i, 2 * i + 1)], 1_700_000_000 + i)
+    SJ.start_key_counts(stream_of(spark, landing), out, ck, compact_every=2, available_now=True).awaitTermination()
+    assert {r.cust_id: r["count"] for r in SJ.read_key_counts(spark, out).collect()} == {0: 1, 1: 6, 2: 1, 3: 1, 4: 1}
+    assert os.listdir(os.path.join(out, "whole", "_commits"))
+
+
+def test_text_files_are_ingested_once_with_their_line_numbers(spark, scratch):
+    landing, good, bad, ck = (os.path.join(scratch, x) for x in ("landing", "good", "bad", "ck"))
+    # Made-up export lines, the second one damaged.
+    for name in ("a.txt", "b.txt"):
+        os.makedirs(f"{landing}/day", exist_ok=True)
+        with open(f"{landing}/day/{name}", "w") as f:
+            f.write("1,2,3,x,4\n1,2\n1,2,3,y,4\n")
+        lines = SJ.landed_text(spark, landing)
+        SJ.start_feed_ingest(lines, good, bad, ck, landing=landing, available_now=True).awaitTermination()
+    rows = SJ.read_batch_table(spark, good, SJ.INGEST_SCHEMA).collect()
+    assert sorted((r.file_name, r.line_no, r.description) for r in rows) == [
+        ("day/a.txt", 1, "x"), ("day/a.txt", 3, "y"), ("day/b.txt", 1, "x"), ("day/b.txt", 3, "y")
+    ]
+    rejects = SJ.read_batch_table(spark, bad, SJ.REJECT_SCHEMA).collect()
+    assert sorted((r.file_name, r.line_no) for r in rejects) == [("day/a.txt", 2), ("day/b.txt", 2)]
+
+
 def test_late_quarantine_lag_rounds_down(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
