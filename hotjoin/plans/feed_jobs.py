@@ -357,7 +357,7 @@ def auto_hybrid_feed_join(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_join_query(spark, folder, "auto")
 
 
-# The notebook's question over the named view, in Spark SQL.
+# The three busiest keys of the named view, in Spark SQL.
 HOT_KEY_REPORT_QUERY = """
 SELECT cust_ID, COUNT(cust_ID) AS count
 FROM transactions
@@ -387,7 +387,7 @@ GROUP BY cust_ID ORDER BY count DESC, cust_ID ASC NULLS LAST LIMIT 3
 
 
 def hot_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The notebook job: untyped CSV, named columns, top three keys in SQL.
+    """The hot-key report: untyped CSV, named columns, top three keys in SQL.
 
     Keys stay strings, so '1', '01' and ' 1 ' are different keys.
     """

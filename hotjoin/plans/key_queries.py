@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from hotjoin.operators import balance as B
 from hotjoin.operators import keys as K
+from hotjoin.operators import ranking
 from hotjoin.sources import tables
 
 KEY = "cust_id"
@@ -211,49 +212,29 @@ FROM k LEFT JOIN r USING (cust_id)
 
 
 def hint_check(df: DataFrame, hinted: list | DataFrame, key: str = KEY, top: int = 3) -> DataFrame:
-    """Compare a hint list with the busiest keys of ``df``.
+    """Compare a hint list with the ``top`` busiest keys of ``df``.
 
-    The rank of a hinted key outside the top is computed without a global
-    sort: one aggregate over the per-key counts counts, for each hinted key,
-    the keys that order before it. The hint list is small and checked.
+    One row per key that is hinted or busiest, with its rows, its rank among all
+    keys, its share of all rows and whether the hint is confirmed, stale or
+    missing. The ranks come from one sort of the counts per key.
     """
-    spark = df.sparkSession
     hinted = K.clean_key_list(hinted)
     if isinstance(hinted, DataFrame):
-        hinted = [r[0] for r in hinted.collect()]  # the report has a row for each
-    counts = K.row_counts(df, key, "rows")
+        hints = hinted.toDF(key)
+    else:
+        hints = df.sparkSession.createDataFrame([(h,) for h in hinted], f"{key} bigint")
+    order = [F.col("rows").desc(), F.col(key).asc()]
+    ranked = ranking.rank_rows(K.row_counts(df, key, "rows"), order, "rank", {})
+    is_hinted, is_top = F.col("hinted").isNotNull(), F.coalesce(F.col("rank") <= top, F.lit(False))
+    rows = F.coalesce("rows", F.lit(0)).cast("long")
     total = df.count()
-    top_rows = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(top).collect()
-    top_keys = [r[key] for r in top_rows]
-    stats = {r[key]: (r["rows"], i + 1) for i, r in enumerate(top_rows)}
-    pending = [h for h in hinted if h not in stats]
-    if pending:
-        hinted_counts = {
-            r[key]: r["rows"] for r in counts.where(F.col(key).isin(pending)).collect()
-        }
-        present = [h for h in pending if h in hinted_counts]
-        for at in range(0, len(present), 200):  # ranks that one aggregate finds
-            part = present[at : at + 200]
-            aggs = []
-            for i, h in enumerate(part):
-                c = hinted_counts[h]
-                before = (F.col("rows") > F.lit(c)) | ((F.col("rows") == F.lit(c)) & (F.col(key) < F.lit(h)))
-                aggs.append(F.count(F.when(before, 1)).alias(f"b{i}"))
-            ranks = counts.agg(*aggs).first()
-            for i, h in enumerate(part):
-                stats[h] = (hinted_counts[h], ranks[f"b{i}"] + 1)
-    out = []
-    for k_ in sorted(set(hinted) | set(top_keys)):
-        rows, rank = stats.get(k_, (0, None))
-        if k_ in hinted and k_ in top_keys:
-            status = "confirmed"
-        elif k_ in hinted:
-            status = "stale"
-        else:
-            status = "missing"
-        out.append((k_, rows, rank, rows / total if total else None, status))
-    schema = f"{key} bigint, rows bigint, rank bigint, share double, status string"
-    return spark.createDataFrame(out, schema)
+    return ranked.join(hints.withColumn("hinted", F.lit(True)), key, "full").where(is_hinted | is_top).select(
+        key,
+        rows.alias("rows"),
+        F.col("rank").cast("long").alias("rank"),
+        (rows / F.lit(total or None)).cast("double").alias("share"),
+        F.when(is_hinted & is_top, "confirmed").when(is_hinted, "stale").otherwise("missing").alias("status"),
+    )
 
 
 def stale_hint_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Two readings are offered:
 
 * the strict typed reading of the join jobs (``parse_lines``): every comma
   splits, numbers must be clean, bad lines are rejected with a reason;
-* the notebook's untyped CSV reading (``untyped_csv``): ordinary CSV rules
+* the untyped CSV reading (``untyped_csv``): ordinary CSV rules
   with double-quote quoting, every field kept as a string.
 
 Both work on a DataFrame with a ``line`` column, so they serve landed text
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from hotjoin.functions import parsing as P
+from hotjoin.operators.joins import broadcast_limit, measure
+from hotjoin.session import checkpoint_root
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
@@ -37,10 +39,13 @@ def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
     read in order, so a line's number is the count of lines in earlier splits
     of its file plus its position within its split. One small aggregate
     gives each split's row count and first row id; a running sum per file
-    turns the counts into offsets, and that table (one row per split) is
-    joined back by broadcast. Big files stay split over many tasks. With
-    ``root`` the file name is the path below that folder.
+    turns the counts into offsets. That table has one row per split. It is
+    checkpointed and measured, then joined back by broadcast if it is small
+    enough. Big files stay split over many tasks. With ``root`` the file name is
+    the path below that folder.
     """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     tagged = lines.withColumn("__row", F.monotonically_increasing_id())
     splits = tagged.groupBy("path", "block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")
@@ -48,8 +53,10 @@ def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "path", "block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
-    )
-    numbered = tagged.join(F.broadcast(offsets), ["path", "block"], "inner")
+    ).checkpoint()
+    if measure(offsets).bytes <= broadcast_limit(spark):
+        offsets = F.broadcast(offsets)
+    numbered = tagged.join(offsets, ["path", "block"], "inner")
     name = F.col("path")
     if root is not None:
         root_name = root.rstrip("/").split("://")[-1].removeprefix("file:")
