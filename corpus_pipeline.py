@@ -34,9 +34,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes or more that an earlier place holds too."""
+    """All documents, without what an earlier place holds too: strings of 400 bytes or more and
+    passages of over 50 words."""
     cut = free_name(docs, "cut")
-    found = remove_repeated_strings(docs, keep_first=True, whole_characters=True, out=cut)
+    found = remove_repeated_strings(docs, words=51, keep_first=True, whole_characters=True, out=cut)
     text = F.when(F.col(cut).n_removed > 0, F.col(cut).content.cast("string")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -75,12 +75,12 @@ def pieces(lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, in
         yield batch
 
 
-def anchored_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[str, np.ndarray]:
+def anchored_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int, wanted: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Cut the windows of concatenated sequences into runs that share an anchor.
 
     The anchor of a window is its gram with the least hash, the leftmost one in a tie; equal
     windows therefore have equal anchors at the same offset. ``ends`` holds where each sequence
-    ends. Returns, per run, ``begin`` (its first window), ``count``, ``anchor`` (the gram's
+    ends; windows that are not ``wanted`` are left out. Returns, per run, ``begin`` (its first window), ``count``, ``anchor`` (the gram's
     identifier), ``path`` (the identifier of all units that the run covers), and per window ``ids``.
     """
     grams = refine(mix(units.astype(np.uint64) + _ODD), 1, gram)
@@ -94,6 +94,8 @@ def anchored_runs(units: np.ndarray, ends: np.ndarray, window: int, gram: int) -
     np.add.at(inside, starts, 1)
     np.add.at(inside, np.minimum(np.maximum(ends - window + 1, starts), len(ids)), -1)
     valid = np.cumsum(inside[:-1]).astype(bool)
+    if wanted is not None:
+        valid &= wanted
     new = valid.copy()
     new[1:] &= (at[1:] != at[:-1]) | ~valid[:-1]
     begin = np.flatnonzero(new)

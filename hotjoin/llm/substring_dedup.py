@@ -23,6 +23,11 @@ ANCHOR_WORDS = 8
 RESULT = "text string, n_words long, n_removed long"
 
 
+def word_passages(window: int) -> Passages:
+    """Passages of ``window`` words, whatever white space stands between them."""
+    return Passages(lambda t: word_ids(words(t)), window, min(ANCHOR_WORDS, window))
+
+
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20, out: str = "deduped") -> DataFrame:
     """Cut every word that lies in a passage of ``window`` words which also starts earlier.
 
@@ -33,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     that is already named ``out`` is replaced; an empty table gives an empty table.
     """
     runs = free_name(docs, "runs", out)
-    found = with_repeats(docs, id_column, text_column, Passages(lambda t: word_ids(words(t)), window, min(ANCHOR_WORDS, window), True), runs)
+    found = with_repeats(docs, id_column, text_column, [word_passages(window)], True, runs)
 
     @F.arrow_udf(RESULT)
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:

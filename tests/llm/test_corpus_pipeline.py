@@ -31,6 +31,20 @@ def test_stages_take_effect(spark, tmp_path):
     assert passage[10:-10] not in out[9] and len(out[9]) < len(docs[9]) - len(passage.encode()) + 60
 
 
+def test_repeated_passages_go_however_short_their_words(spark, tmp_path):
+    """51 words repeat, here of one letter each; 50 words may, and so may passages that only touch."""
+    r = random.Random(7)
+    text = lambda n, letters=5: " ".join("".join(r.choice("abcdefghijklmnop") for _ in range(letters)) for _ in range(n))
+    long, short, left, right = text(51, 1), text(50, 1), text(30), text(30)
+    parts = {1: (long, short), 2: (left, "between"), 3: (right, "other"), 4: (long.replace(" ", "\n", 9), short), 5: (left, right)}
+    around = {i: (text(40), text(40), text(40)) for i in parts}
+    docs = {i: f"{a} {x} {b} {y} {c}" if i < 5 else f"{a} {x} {y} {b} {c}" for (i, (x, y)), (a, b, c) in zip(parts.items(), around.values(), strict=True)}
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in docs.items()], "doc_id long, text string, n_chars long")
+    got = {x.doc_id: x.text for x in corpus_pipeline.cut_repeated_strings(spark, df, str(tmp_path)).collect()}
+    a, b, c = around[4]
+    assert got == docs | {4: f"{a}  {b} {short} {c}"}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long, key string, Verdict int"
     spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

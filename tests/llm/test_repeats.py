@@ -1,6 +1,8 @@
 """Repeated-passage removal against a brute-force search over small made-up texts."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -61,6 +63,28 @@ def test_strings_match_brute_force(spark, keep_first):
     assert all(sum(s.end - s.begin for s in r.spans) == r.n_removed for r in got.values())
 
 
+def test_strings_and_passages_are_found_together(spark):
+    """All that a repeated string or passage covers goes, but for parts of words at its ends."""
+    texts = made_up_texts(4)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.deduped for r in remove_repeated_strings(df.repartition(5), length=40, words=9).collect()}
+    contents = [(t or "").encode() for t in texts]
+
+    def repeated(docs, window):
+        windows = [[tuple(u[at : at + window]) for at in range(len(u) - window + 1)] for u in docs]
+        count = Counter(w for ws in windows for w in ws)
+        return [[at for at, w in enumerate(ws) if count[w] > 1] for ws in windows]
+
+    strings, passages = repeated(contents, 40), repeated([c.split() for c in contents], 9)
+    for i, content in enumerate(contents):
+        places = [m.span() for m in re.finditer(rb"\S+", content)]
+        by_words = {b for at in passages[i] for b in range(places[at][0], places[at + 8][1])}
+        by_bytes = {b for at in strings[i] for b in range(at, at + 40)}
+        cut = {b for s in got[i].spans for b in range(s.begin, s.end)}
+        assert by_words <= cut <= by_words | by_bytes
+        assert all(cut.issuperset(range(a, e)) for at in strings[i] for a, e in places if at < a and e < at + 40)
+
+
 def test_long_texts_are_cut_into_overlapping_pieces(spark, monkeypatch):
     monkeypatch.setattr(spans, "PIECE", 100)
     assert sum(b - a - 7 for p in spans.pieces(spans.np.array([1000, 3, 8, 99]), 8) for _, a, b in p) == 993 + 1 + 92
