@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hotjoin.llm import decontamination, url_filter
 from hotjoin.llm.decontamination import find_leaks
 from hotjoin.llm.license_scan import NOTICES, find_licenses
+from hotjoin.llm.license_texts import TEXTS
 from hotjoin.llm.sharding import deal_to_shards
 from hotjoin.llm.url_filter import RULES, judge_urls
 
@@ -91,6 +92,14 @@ def test_licenses_match_a_search_at_every_word(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_license_texts_and_headers_are_found_with_small_edits(spark):
+    """Each text names its own license only, also if a holder's name or a few words differ."""
+    edit = lambda t: t.replace("copyright holder nor", "Example Society nor").replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD")
+    texts = [(name, f"Copyright 2020 Example. This library {edit(t)} Some more words follow here.") for name, given in TEXTS.items() for t in given]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert sorted((x.id, x.license) for x in find_licenses(df).collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_tiles_cover_reordered_passages(spark, monkeypatch):
     item = [f"w{i}" for i in range(40)]
     other = [f"o{i}" for i in range(30)]
