@@ -17,17 +17,12 @@ def float_text(c: Column) -> Column:
     """Shortest decimal text of a FLOAT, positional, ``.0`` when whole.
 
     Spark renders floats with the shortest digits that read back as the same
-    FLOAT, switching to exponent notation outside [1e-3, 1e7). There the point
-    is moved to its place in the digits.
+    FLOAT, switching to exponent notation outside [1e-3, 1e7). Those are
+    written out from the same digits.
     """
     s = c.cast("string")
-    sign, digits = F.regexp_extract(s, "^-?", 0), F.regexp_replace(F.regexp_replace(s, "E.*|[-.]", ""), "0+$", "")
-    power = F.regexp_extract(s, "E(-?[0-9]+)", 1).try_cast("int")
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
-    rest = F.substring(digits, power + 2, F.length(digits))
-    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
-    return F.when(power < 0, F.concat(sign, small)).when(power > 0, F.concat(sign, large)).otherwise(s)
+    written_out = F.call_function("format_number", s.cast("double"), F.lit("0.0" + "#" * 60))
+    return F.when(F.contains(s, F.lit("E")), written_out).otherwise(s)
 
 
 def value_text(c: Column, data_type: T.DataType) -> Column:

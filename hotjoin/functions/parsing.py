@@ -34,7 +34,7 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def split_fields(line: Column) -> Column:
     """Split on every comma, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, i: int) -> Column:
