@@ -92,3 +92,47 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
     return within.join(carried, [key, "__hour"], "left").select(
         *left.columns, *[found[c].alias(c) for c in added]
     )
+
+
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, value: str) -> DataFrame:
+    """Each key's runs of rows in which no row follows the one before by more than the gap.
+
+    Time is cut into pieces as long as the gap. Rows of a key within one piece
+    are never further apart than that, so a piece is summed up into one row
+    before the shuffle, and only these rows are put in order. Returns the key,
+    ``session_no`` (from 1 in time order), ``started_at``, ``ended_at``, ``rows``
+    and ``value_sum`` (null if all values are). Rows without a key or a time are
+    left out.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    piece = F.floor(F.unix_micros(F.col(ts)) / F.lit(gap_seconds * 1_000_000))
+    pieces = rows.groupBy(key, piece.alias("__piece")).agg(
+        F.min(ts).alias("__from"), F.max(ts).alias("__to"), F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__sum")
+    )
+    in_time = Window.partitionBy(key).orderBy("__piece")
+    before = F.lag("__to").over(in_time)
+    apart = F.unix_micros("__from") - F.unix_micros(before) > gap_seconds * 1_000_000
+    begins = F.when(before.isNull() | apart, 1).otherwise(0)
+    numbered = pieces.withColumn("__begins", begins).withColumn("session_no", F.sum("__begins").over(in_time))
+    return numbered.groupBy(key, "session_no").agg(
+        F.min("__from").alias("started_at"),
+        F.max("__to").alias("ended_at"),
+        F.sum("__n").alias("rows"),
+        F.sum("__sum").alias("value_sum"),
+    )
+
+
+def join_near(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, seconds: int) -> DataFrame:
+    """Every pair of a left and a right row whose times differ by at most ``seconds``.
+
+    Time is cut into bins of that length. A right row is in one bin; a left row
+    visits its own and both neighbours, so each pair meets exactly once, in an
+    equi-join. Take the side with fewer rows as the left one. No column may be on
+    both sides. Rows without a time match nothing.
+    """
+    width = seconds * 1_000_000
+    own = F.floor(F.unix_micros(F.col(left_ts)) / width)
+    visits = left.where(F.col(left_ts).isNotNull()).withColumn("__bin", F.explode(F.array(own - 1, own, own + 1)))
+    binned = right.withColumn("__bin", F.floor(F.unix_micros(F.col(right_ts)) / width))
+    apart = F.abs(F.unix_micros(F.col(left_ts)) - F.unix_micros(F.col(right_ts)))
+    return visits.join(binned, "__bin").where(apart <= width).drop("__bin")

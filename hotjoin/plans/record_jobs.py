@@ -22,13 +22,13 @@ KEY = "cust_id"
 PROFILE = [c for c in tables.CUSTOMER_FIELDS if c != KEY]
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def written(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` in place of an earlier result, and read back."""
     sinks.replace_output(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_FIRST_ARRIVALS_SQL = """
+FIRST_ARRIVALS_SQL = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY loaded_ts) AS arrival FROM purchases) a
 WHERE arrival = 1
 """
@@ -36,7 +36,7 @@ WHERE arrival = 1
 ACCOUNT_STATEMENTS_SQL = f"""
 SELECT cust_id, row_number() OVER w AS entry_no, trans_id, trans_ts, total,
        CAST(sum(coalesce(total, 0)) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS balance
-FROM ({_FIRST_ARRIVALS_SQL}) t WHERE cust_id IS NOT NULL
+FROM ({FIRST_ARRIVALS_SQL}) t WHERE cust_id IS NOT NULL
 WINDOW w AS (PARTITION BY cust_id ORDER BY trans_ts, trans_id)
 """
 
@@ -54,7 +54,7 @@ def statements(purchases: DataFrame) -> DataFrame:
 
 def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Write the statements of all customers and read them back."""
-    return _written(statements(tables.purchases(spark, folder)), work_dir(spark, "statements"))
+    return written(statements(tables.purchases(spark, folder)), work_dir(spark, "statements"))
 
 
 BUILD_SALES_TABLE_SQL = f"""
@@ -63,7 +63,7 @@ FROM (
   SELECT t.*, s.* EXCLUDE (cust_id), row_number() OVER (PARTITION BY t.trans_id ORDER BY
     s.signup_ts DESC NULLS LAST, s.name DESC NULLS LAST, s.age DESC NULLS LAST, s.gender DESC NULLS LAST,
     s.country_code DESC NULLS LAST, s.salary DESC NULLS LAST) AS version
-  FROM ({_FIRST_ARRIVALS_SQL}) t LEFT JOIN shoppers s ON s.cust_id = t.cust_id AND s.signup_ts <= t.trans_ts) v
+  FROM ({FIRST_ARRIVALS_SQL}) t LEFT JOIN shoppers s ON s.cust_id = t.cust_id AND s.signup_ts <= t.trans_ts) v
 WHERE version = 1
 """
 
@@ -81,7 +81,7 @@ def sales(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 def build_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales table for analysts and read it back."""
     table = sales(tables.purchases(spark, folder), tables.shoppers(spark, folder))
-    return _written(table, work_dir(spark, "sales"))
+    return written(table, work_dir(spark, "sales"))
 
 
 MERGE_SHOPPER_EXPORTS_SQL = f"""
@@ -237,4 +237,4 @@ def skew_matched_dataset(spark: SparkSession, folder: str, seed: int = 42) -> Da
     transactions, shoppers = skew_matched_tables(tables.purchases(spark, folder), tables.shoppers(spark, folder), seed)
     target = work_dir(spark, "skew-matched")
     sinks.replace_output(shoppers, f"{target}/shoppers")
-    return _written(transactions, f"{target}/transactions")
+    return written(transactions, f"{target}/transactions")

@@ -110,6 +110,12 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
     df.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite").saveAsTable(table)
 
 
+def write_cells(df: DataFrame, table: str, cell: str, order: list[str]) -> None:
+    """Store ``df`` as ``table`` with one file per value of ``cell``, in place of an earlier table."""
+    rows = df.repartition(cell).sortWithinPartitions(cell, *order)
+    rows.write.partitionBy(cell).mode("overwrite").saveAsTable(table)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the calling job created itself in this run."""
     _, fs, target = _fs(spark, path)
