@@ -10,7 +10,7 @@ from hotjoin.functions import parsing as P
 from hotjoin.operators import generate as G
 from hotjoin.operators import joins as J
 from hotjoin.operators import keys as K
-from hotjoin.operators import ranking
+from hotjoin.operators import ranking, similarity
 from hotjoin.operators import sampling as S
 from hotjoin.operators import timeline
 from hotjoin.plans.feed_jobs import PARSED_SHOPPER_LINES_SQL
@@ -199,6 +199,48 @@ def backfill_late_shoppers(spark: SparkSession, folder: str) -> DataFrame:
     return backfilled(spark, store)
 
 
+SIMILAR_SHOPPERS_SQL = """
+WITH t AS (
+  SELECT cust_id, trim(regexp_replace(translate(full_name || ' ' || address, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+    'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' ') AS text
+  FROM shopper_contacts WHERE full_name IS NOT NULL AND address IS NOT NULL),
+p AS (SELECT cust_id, list_distinct(list_transform(range(1, length(text) - 1), lambda i: substring(text, i, 3))) AS pieces FROM t),
+s AS (
+  SELECT a.cust_id, b.cust_id AS other_cust_id, len(list_intersect(a.pieces, b.pieces)) AS shared, len(a.pieces) + len(b.pieces) AS held
+  FROM p a JOIN p b ON a.cust_id < b.cust_id)
+SELECT cust_id, other_cust_id, shared / (held - shared) AS similarity FROM s WHERE shared > 0 AND shared / (held - shared) >= 0.75
+"""
+
+
+def similar_contacts(contacts: DataFrame, least: float = 0.75) -> DataFrame:
+    """Pairs of shoppers whose names and addresses share most runs of three characters.
+
+    ASCII case and the number of spaces don't matter. Contacts without a name or
+    an address are left out.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.translate(F.concat("full_name", F.lit(" "), "address"), capitals, capitals.lower())
+    text = F.trim(F.regexp_replace(text, " +", " "))
+    sets = contacts.select(KEY, text.alias("text")).select(KEY, similarity.pieces(F.col("text")).alias("pieces"))
+    return similarity.similar_sets(sets, KEY, "pieces", least).withColumnRenamed("other", f"other_{KEY}")
+
+
+def run_similar_shoppers(contacts: DataFrame, pairs: str, same: str) -> None:
+    """Write the pairs of similar shoppers, and for each shopper in one the first id of the same person.
+
+    Joins that take ``smallest`` from ``same`` instead of the id treat them as one customer.
+    """
+    found = written(similar_contacts(contacts), pairs)
+    sinks.replace_output(similarity.smallest_linked(found, KEY, f"other_{KEY}").withColumnRenamed("key", KEY), same)
+
+
+def similar_shoppers(spark: SparkSession, folder: str) -> DataFrame:
+    """Find shoppers who registered again under another id; the similar pairs."""
+    store = work_dir(spark, "similar-shoppers")
+    run_similar_shoppers(tables.load(spark, folder, "shopper_contacts"), f"{store}/pairs", f"{store}/same")
+    return spark.read.schema(f"{KEY} long, other_{KEY} long, similarity double").parquet(f"{store}/pairs")
+
+
 BUCKETED_SHOPPERS_SQL = "SELECT * FROM shoppers"
 
 

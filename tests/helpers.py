@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["purchases", "shoppers", "purchase_feed", "shopper_feed", "skew_hints"]
+TABLES = ["purchases", "shoppers", "purchase_feed", "shopper_feed", "skew_hints", "feed_files", "shopper_contacts"]
 
 
 def duck(folder: str, sql: str):
