@@ -32,7 +32,8 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     it: ``loss_start`` and ``loss_length``, in characters. Turns after the last reply, or a conversation
     without any, end in an example with nothing to learn (a length of 0 and ``trainable`` false), so
     that no turn is lost. Rows go by turn, then role and text; null turns come first, a repeated row is
-    a turn of its own, null roles and texts count as empty and null conversations form one.
+    a turn of its own, null roles and texts count as empty and null conversations form one. An empty
+    table gives an empty table.
     """
     said = F.struct(F.col(f"`{turn}`").alias("turn"), F.coalesce(F.col(f"`{role}`"), F.lit("")).alias("role"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     talks = turns.groupBy(F.col(f"`{conversation}`").alias("conversation")).agg(F.sort_array(F.collect_list(said)).alias("turns"))

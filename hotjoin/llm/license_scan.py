@@ -63,7 +63,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns ``id``, ``license``, ``containment`` and ``position`` (the word where it first begins), one
     row per license and distinct row of ``docs``; rows equal in id and text count once. Null and short
-    texts hold no notice, and templates under five words are never found.
+    texts hold no notice, and templates under five words are never found. An empty table gives no rows.
     """
     spark = docs.sparkSession
     given = F.explode(F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, given in templates.items() for v in given]))

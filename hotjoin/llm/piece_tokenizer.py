@@ -171,7 +171,10 @@ def _parts(texts: pa.Array, most: int = 1 << 21) -> Iterator[pa.Array]:
 
 
 def encoded(text: Column, model: bytes) -> Column:
-    """The ids of a text column, without begin and end ids. A null text has no ids."""
+    """The ids of a text column, without begin and end ids. A null text has no ids.
+
+    Each text is encoded on its own, so repeated rows get equal ids and an empty table stays empty.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -181,7 +184,10 @@ def encoded(text: Column, model: bytes) -> Column:
 
 
 def decoded(ids: Column, model: bytes) -> Column:
-    """The text of a column of ids. No ids and null both give an empty text."""
+    """The text of a column of ids. No ids and null both give an empty text.
+
+    Repeated rows get equal texts and an empty table stays empty.
+    """
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

@@ -103,7 +103,8 @@ def quality(text: Column, limits: QualityLimits | None = None) -> Column:
     """A struct with the measures of a text column and ``kept``, the verdict.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. A null, empty or blank text
-    has no words and is rejected. Every text is judged on its own, so repeated rows get equal results.
+    has no words and is rejected. Every text is judged on its own, so repeated rows get equal results
+    and an empty table stays empty.
     """
     limits = limits or QualityLimits()
 

@@ -126,7 +126,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url") -> D
     ``rules`` has the columns rule (a host, then the beginning of a path) and verdict. A rule fits its
     host and all subdomains. The longest one wins, and of two verdicts for one rule the later in the
     alphabet. Where none fits, or the url is null or no url, rule is null and the verdict
-    ``UNLISTED``. Columns with those names are replaced; null rules are ignored.
+    ``UNLISTED``. Columns with those names are replaced; null rules are ignored. Repeated rows are
+    judged alike and all stay; an empty table gives an empty table.
     """
     rules = rules.filter("rule is not null and verdict is not null").select("rule", "verdict")
     rule_host, rule_path = F.regexp_extract("rule", "^[^/]*", 0), F.regexp_extract("rule", "^[^/]*(.*)$", 1)
