@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without what an earlier place holds too: strings of 400 bytes or more and
-    passages of over 50 words."""
+    passages of over 50 words. Null and empty texts stay as they are."""
     cut = free_name(docs, "cut")
     found = remove_repeated_strings(docs, words=51, keep_first=True, whole_characters=True, out=cut)
     text = F.when(F.col(cut).n_removed > 0, F.col(cut).content.cast("string")).otherwise(F.col("text"))
@@ -43,14 +43,14 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark, those with a null or empty text among them."""
     key = free_name(docs, "key")
     leaks = find_leaks(docs, tables.load(spark, folder, "benchmark")).select(F.col("key").alias(key)).distinct()
     return docs.withColumn(key, row_key(["doc_id", "text"])).join(leaks, key, "left_anti").drop(key)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, and the text that they stand for."""
+    """The token ids of every document, and the text that they stand for. A null or empty text has no ids."""
     return docs.select("doc_id", encoded_and_decoded(F.col("text"), read_model()).alias("t")).select("doc_id", "t.ids", "t.text")
 
 
