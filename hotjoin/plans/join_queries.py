@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hotjoin.operators import compare
 from hotjoin.operators import joins as J
 from hotjoin.operators import keys as K
-from hotjoin.sources import tables
+from hotjoin.sources import sinks, tables
 
 KEY = "cust_id"
 
@@ -325,3 +326,13 @@ def skew_join_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Hybrid join whose hot keys are the keys holding at least 1% of purchases."""
     p, s = _inputs(spark, folder)
     return J.threshold_skew_join(p, s, KEY, share=0.01)
+
+
+def compare_stored(spark: SparkSession, first: str, second: str, report: str) -> DataFrame:
+    """The joined rows that two stored join results hold in different numbers.
+
+    How many copies of a customer's rows are missing and extra is written to ``report``.
+    """
+    differing = compare.differing_rows(spark.read.parquet(first), spark.read.parquet(second))
+    sinks.replace_output(compare.differences_by_key(differing, KEY), report)
+    return differing
