@@ -30,6 +30,26 @@ def test_no_pair_is_missed(spark, least):
     assert {(g.k, g.other): g.similarity for g in got} == {p: s for p, s in want.items() if s >= least}
 
 
+def test_no_pair_is_missed_among_rows_with_frequent_values(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CELL_ROWS", 20)
+    monkeypatch.setattr(similarity, "_PART_ROWS", 500)
+    r = random.Random(7)
+    sets = {i: set(r.sample(range(14), r.randrange(6, 11))) for i in range(300)}
+    want = {(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if len(x & y) >= 0.8 * len(x | y)}
+    got = similarity.similar_sets(spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "k long, v array<int>"), "k", "v", 0.8).collect()
+    assert len(got) == len(want) and {(g.k, g.other) for g in got} == want
+
+
+def test_rows_that_share_only_frequent_values_are_not_compared_in_full(spark):
+    r = random.Random(8)
+    rows = [(i, r.sample(range(120), 40)) for i in range(1500)]
+    rows += [(10_000 + i, [*v[1:], 500 + i]) for i, v in rows[:50]]
+    sets, words = similarity._sketched(spark.createDataFrame(rows, "k long, v array<int>"), "k", "v")
+    pairs = {tuple(p) for p in similarity._candidates(sets, words, 0.75).collect()}
+    assert pairs >= {(i, 10_000 + i) for i in range(50)}
+    assert len(pairs) < 1500
+
+
 def test_pieces_are_characters_and_distinct(spark):
     texts = [None, "", "ab", "abc", "aaaa", "\U0001f600b\U0001f600b\U0001f600"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(similarity.pieces(F.col("t"))).collect()
