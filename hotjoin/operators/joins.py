@@ -257,9 +257,11 @@ def salted_skew_join(
     plan = K.salt_plan(left, key, pieces).select(key, "splits").collect()
     if not plan:
         return shuffle_join(left, right, key)
+    # Of the key's own type: a map of small numbers would cast each key looked up in it to INT, which long keys overflow.
+    kind = left.schema[key].dataType
     pairs = []
     for r in plan:
-        pairs += [F.lit(r[key]), F.lit(int(r["splits"]))]
+        pairs += [F.lit(r[key]).cast(kind), F.lit(int(r["splits"]))]
     splits = F.coalesce(F.create_map(*pairs)[F.col(key)], F.lit(1))
     salted_left = left.withColumn("__piece", F.pmod(row_hash(left), splits.cast("long")))
     salted_right = right.withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), (splits - 1).cast("long"))))

@@ -103,6 +103,16 @@ def test_salted_join_spreads_hot_keys(spark, sf001):
     assert pieces.count() == hot.count() * s_.where(F.col("cust_id") == 1).count()
 
 
+def test_salted_join_takes_keys_beyond_the_range_of_its_hot_keys(spark):
+    from tests.helpers import bag
+
+    big = 2**40
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(big + i, i) for i in range(20)] + [(None, 0)], "k long, t long")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (big, "c"), (big + 1, "d"), (-big, "e"), (None, "f")], "k long, n string")
+    got = bag(J.salted_skew_join(left, right, "k", pieces=20).collect())
+    assert got == bag(J.shuffle_join(left, right, "k").collect()) and sum(got.values()) == 102
+
+
 def test_cold_branch_has_no_oversized_partition(spark, sf001):
     from pyspark.sql import functions as F
 
